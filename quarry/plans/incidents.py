@@ -19,7 +19,7 @@ from quarry.operators.cleaning import fill_missing
 from quarry.operators.joins import lookup_join, sized_broadcast
 from quarry.operators.quantiles import exact_median_by
 from quarry.operators.ranking import ordered_list, top_n_per_group
-from quarry.session import fresh_path
+from quarry.session import fresh_path, materialize
 from quarry.sources.sinks import write_csv
 from quarry.sources.tables import load, read_csv
 
@@ -170,9 +170,10 @@ def district_report(incidents: DataFrame, codes: DataFrame, top_n: int = 3, fan_
     """One row per district: total, median month, top crime types, centroid.
 
     Districts whose rows all carry codes missing from ``codes`` are absent.
-    Sorted by district.
+    Sorted by district. The compact summary is checkpointed, so the
+    incident table is scanned once for all four parts.
     """
-    summary = district_month_code_summary(incidents)
+    summary = materialize(district_month_code_summary(incidents))
     per_district = summary.groupBy("district").agg(
         F.sum("_n").alias("crimes_total"),
         (F.sum("_lat_sum") / F.sum("_lat_n")).alias("lat"),

@@ -34,3 +34,14 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 def fresh_name(label: str) -> str:
     """A new catalog table name that no earlier run has taken."""
     return f"{label}_{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint root and read it back.
+
+    For a compact intermediate that several branches of one plan read: the
+    source is scanned once instead of once per branch, and the lineage is
+    cut, so a lost executor only costs re-reading the checkpoint files.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
