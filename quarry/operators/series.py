@@ -30,7 +30,7 @@ def densify_daily(df: DataFrame, key: str, date: str, value: str) -> DataFrame:
     bounds = df.agg(F.min(date).alias("lo"), F.max(date).alias("hi")).first()
     observed = df.groupBy(key, date).agg(F.max(value).alias(value))
     if bounds is None or bounds["lo"] is None:
-        return observed.limit(0)
+        return observed  # an empty table has an empty calendar
     calendar = (
         df.select(key)
         .distinct()
