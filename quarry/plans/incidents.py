@@ -148,6 +148,14 @@ def district_distinct_incidents_approx(incidents: DataFrame, rsd: float = 0.01)
     )
 
 
+def incident_hour_profile(incidents: DataFrame) -> DataFrame:
+    """Per district and hour of day: numbered rows and rows marked as shootings."""
+    return with_district(incidents).groupBy("district", "hour").agg(
+        F.count("incident_number").alias("incidents"),
+        F.count_if(F.col("shooting") == "Y").alias("shootings"),
+    )
+
+
 # ---------------------------------------------------------------- the district report
 
 
@@ -282,6 +290,10 @@ def crime_type_monthly_trend_from_tables(spark, base_dir):
     return crime_type_monthly_trend(_incidents(spark, base_dir), _codes(spark, base_dir))
 
 
+def incident_hour_profile_from_tables(spark, base_dir):
+    return incident_hour_profile(_incidents(spark, base_dir))
+
+
 def district_distinct_incidents_approx_from_tables(spark, base_dir):
     return district_distinct_incidents_approx(_incidents(spark, base_dir))
 
@@ -354,3 +366,8 @@ CRIME_TYPE_MONTHLY_TREND_SQL = (
     "SELECT crime_type, year, month, count(incident_number) AS incidents "
     f"FROM ({INCIDENTS_WITH_CRIME_TYPE_SQL}) GROUP BY 1, 2, 3"
 )
+
+INCIDENT_HOUR_PROFILE_SQL = (
+    f"SELECT {_D} AS district, hour, count(incident_number) AS incidents, "
+    "count(*) FILTER (WHERE shooting = 'Y') AS shootings FROM incidents GROUP BY 1, 2"
+)

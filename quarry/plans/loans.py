@@ -9,7 +9,7 @@ task crosses the shuffle; the joins then run on key-sized inputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import date_epoch_seconds, leading_date, offset_timestamp_epoch_seconds
@@ -220,6 +220,33 @@ def loan_country_report(clean: DataFrame, regions: DataFrame) -> DataFrame:
     )
 
 
+def loan_partner_report(clean: DataFrame) -> DataFrame:
+    """Per field partner (NULL is its own group): loans, volume, and the mean
+    hours from posting to full funding over loans where both times parse."""
+    posted = offset_timestamp_epoch_seconds(F.col("posted_time"))
+    funded = offset_timestamp_epoch_seconds(F.col("funded_time"))
+    return clean.groupBy("partner_id").agg(
+        F.count(F.lit(1)).alias("loans_num"),
+        F.sum("loan_amount").cast("double").alias("loan_sum"),
+        F.avg((funded - posted) / F.lit(3600.0)).alias("mean_funding_hours"),
+    )
+
+
+def repayment_interval_mix(clean: DataFrame) -> DataFrame:
+    """Per sector and posting year, each repayment interval's loans and share.
+
+    The share divides by the (sector, year) total with a window over the
+    already aggregated rows, so no raw rows are regrouped.
+    """
+    counts = clean.groupBy(
+        "sector", F.year(posting_date()).alias("year"), "repayment_interval"
+    ).agg(F.count(F.lit(1)).alias("loans_num"))
+    total = F.sum("loans_num").over(Window.partitionBy("sector", "year"))
+    return counts.select(
+        "sector", "year", "repayment_interval", "loans_num", (F.col("loans_num") / total).alias("share")
+    )
+
+
 def loan_invalid_dates(raw: DataFrame) -> DataFrame:
     """The rows cleaning drops, with why: 'null', 'empty' or 'invalid'."""
     return invalid_date_rows(raw, "dt", keep=["loan_id"])
@@ -325,6 +352,14 @@ def loan_country_report_from_tables(spark, base_dir):
     return loan_country_report(_clean(spark, base_dir), _regions(spark, base_dir))
 
 
+def loan_partner_report_from_tables(spark, base_dir):
+    return loan_partner_report(_clean(spark, base_dir))
+
+
+def repayment_interval_mix_from_tables(spark, base_dir):
+    return repayment_interval_mix(_clean(spark, base_dir))
+
+
 def loan_invalid_dates_from_tables(spark, base_dir):
     return loan_invalid_dates(load(spark, base_dir, "loans"))
 
@@ -470,3 +505,15 @@ LOAN_INVALID_DATES_SQL = (
     f"SELECT loan_id, dt, CASE WHEN dt IS NULL THEN 'null' WHEN {_DT} = '' THEN 'empty' ELSE 'invalid' END AS reason "
     f"FROM loans WHERE NOT coalesce({_VALID_DT_SQL}, false)"
 )
+
+LOAN_PARTNER_REPORT_SQL = _WITH_CLEAN + (
+    "SELECT partner_id, count(*) AS loans_num, sum(loan_amount) AS loan_sum, "
+    f"avg(({_offset_epoch_sql('funded_time')} - {_offset_epoch_sql('posted_time')}) / 3600.0) AS mean_funding_hours "
+    "FROM clean GROUP BY partner_id"
+)
+
+REPAYMENT_INTERVAL_MIX_SQL = _WITH_CLEAN + (
+    f"SELECT sector, CAST(year({_POSTING_DATE_SQL}) AS INTEGER) AS year, repayment_interval, count(*) AS loans_num, "
+    "count(*) / sum(count(*)) OVER (PARTITION BY sector, year) AS share "
+    "FROM clean GROUP BY sector, 2, repayment_interval"
+)

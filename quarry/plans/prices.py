@@ -109,6 +109,18 @@ def pairwise_return_correlation(complete: DataFrame) -> DataFrame:
     return pair_correlation(aligned, values=("ret_a", "ret_b"))
 
 
+def ticker_volatility(complete: DataFrame) -> DataFrame:
+    """Per name: days with a daily return, their mean and population
+    standard deviation (returns as in ``pairwise_return_correlation``)."""
+    daily = daily_max(complete, "name", "trade_date", "close")
+    returns = daily_returns(daily, "name", "trade_date", "close", out="ret")
+    return returns.groupBy("name").agg(
+        F.count(F.lit(1)).alias("return_days"),
+        F.avg("ret").alias("mean_return"),
+        F.stddev_pop("ret").alias("return_stddev"),
+    )
+
+
 def top_price_range(complete: DataFrame, k: int = 3) -> DataFrame:
     ranked = top_k(price_range(complete), [F.col("price_range").desc(), F.col("name")], k)
     return ranked.select("rank", "name", "price_range")
@@ -212,6 +224,10 @@ def pairwise_return_correlation_from_tables(spark, base_dir):
     return pairwise_return_correlation(_complete(spark, base_dir))
 
 
+def ticker_volatility_from_tables(spark, base_dir):
+    return ticker_volatility(_complete(spark, base_dir))
+
+
 def top_price_range_from_tables(spark, base_dir):
     return top_price_range(_complete(spark, base_dir))
 
@@ -309,3 +325,9 @@ PRICE_LEADERBOARD_SQL = (
     "UNION ALL SELECT '3 - ' || coalesce((SELECT string_agg('(' || name_a || ',' || name_b || ')', ', ' ORDER BY rank) "
     f"FROM ({TOP_CORRELATED_PAIRS_SQL})), '')"
 )
+TICKER_VOLATILITY_SQL = _WITH_COMPLETE + (
+    ", daily AS (SELECT name, trade_date, max(close) AS close FROM complete GROUP BY 1, 2) "
+    "SELECT d.name, count(*) AS return_days, avg(d.close / p.close - 1) AS mean_return, "
+    "stddev_pop(d.close / p.close - 1) AS return_stddev FROM daily d JOIN daily p "
+    "ON d.name = p.name AND p.trade_date = d.trade_date - 1 WHERE p.close <> 0 GROUP BY d.name"
+)

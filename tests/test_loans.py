@@ -30,6 +30,8 @@ CASES = [
     (L.funding_delay_by_sector_from_tables, L.FUNDING_DELAY_BY_SECTOR_SQL, False),
     (L.loan_country_report_from_tables, L.LOAN_COUNTRY_REPORT_SQL, False),
     (L.loan_invalid_dates_from_tables, L.LOAN_INVALID_DATES_SQL, False),
+    (L.loan_partner_report_from_tables, L.LOAN_PARTNER_REPORT_SQL, False),
+    (L.repayment_interval_mix_from_tables, L.REPAYMENT_INTERVAL_MIX_SQL, False),
 ]
 
 

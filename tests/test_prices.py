@@ -24,6 +24,7 @@ CASES = [
     (P.top_daily_gain_from_tables, P.TOP_DAILY_GAIN_SQL, True),
     (P.top_correlated_pairs_from_tables, P.TOP_CORRELATED_PAIRS_SQL, True),
     (P.price_leaderboard_from_tables, P.PRICE_LEADERBOARD_SQL, True),
+    (P.ticker_volatility_from_tables, P.TICKER_VOLATILITY_SQL, False),
 ]
 
 
