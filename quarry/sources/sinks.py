@@ -21,13 +21,14 @@ def save_table(df: DataFrame, name: str, path: str | None = None) -> None:
 
 
 def _one_sorted_file(df: DataFrame, order_by: Sequence[str | Column] | None, single_file: bool) -> DataFrame:
-    # A single output file means a single writer task. The rows are first
-    # range-sorted across the cluster, so that last task only merges runs;
-    # callers use it for small report tables.
+    # A single output file means a single writer task. Everything before it
+    # stays parallel: the global sort's range shuffle (or a plain shuffle into
+    # one partition) sits between the upstream stages and that task, and
+    # coalescing sorted range partitions keeps their order.
     if single_file:
         if order_by:
             return df.orderBy(*order_by).coalesce(1)
-        return df.coalesce(1)
+        return df.repartition(1)
     if order_by:
         return df.orderBy(*order_by)
     return df
