@@ -89,3 +89,15 @@ def approx_median_by(
         .groupBy(*keys)
         .agg(F.percentile_approx(value, 0.5, accuracy).alias(out))
     )
+
+
+def mean_median_by(
+    df: DataFrame, key: str, value: str, median_of: F.Column | None = None, mean: str = "mean", median: str = "median"
+) -> DataFrame:
+    """Mean of ``value`` and exact interpolated median of ``median_of``
+    (default: the value itself) per key, over rows with a non-NULL value."""
+    present = df.where(F.col(value).isNotNull())
+    means = present.groupBy(key).agg(F.avg(value).alias(mean))
+    target = F.col(value) if median_of is None else median_of
+    medians = exact_median_by(present.select(key, target.alias("_m")), key, "_m", out=median)
+    return means.join(medians, key).select(key, mean, median)

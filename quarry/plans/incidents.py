@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.text import category_prefix
+from quarry.operators.aggregates import group_centroid
 from quarry.operators.cleaning import fill_missing
 from quarry.operators.joins import lookup_join, sized_broadcast
 from quarry.operators.quantiles import exact_median_by
@@ -118,9 +119,7 @@ def top_crime_types_per_district(incidents: DataFrame, codes: DataFrame) -> Data
 
 
 def district_centroids(incidents: DataFrame) -> DataFrame:
-    return with_district(incidents).groupBy("district").agg(
-        F.avg("lat").alias("lat"), F.avg("long").alias("lng")
-    )
+    return group_centroid(with_district(incidents), "district", "lat", "long")
 
 
 def incidents_with_crime_type(incidents: DataFrame, codes: DataFrame) -> DataFrame:

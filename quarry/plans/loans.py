@@ -17,7 +17,7 @@ from quarry.functions.text import count_list_entries
 from quarry.operators.aggregates import count_by, missing_counts, sum_by, table_profile
 from quarry.operators.cleaning import invalid_date_rows, keep_valid_dates
 from quarry.operators.joins import distinct_pairs, sized_broadcast
-from quarry.operators.quantiles import approx_median_by, exact_median_by
+from quarry.operators.quantiles import approx_median_by, exact_median_by, mean_median_by
 from quarry.session import fresh_name, fresh_path
 from quarry.sources.sinks import save_table
 from quarry.sources.tables import load, read_table
@@ -162,14 +162,9 @@ def loan_mean_median_by_sector(clean: DataFrame) -> DataFrame:
     The median runs on a histogram of distinct (sector, amount) pairs, so a
     sector holding a third of all loans never lands in a single task.
     """
-    amounts = clean.where(F.col("loan_amount").isNotNull())
-    means = amounts.groupBy("sector").agg(F.avg("loan_amount").alias("loan_avg"))
-    truncated = amounts.select("sector", F.col("loan_amount").try_cast("long").alias("_whole"))
-    medians = exact_median_by(truncated, "sector", "_whole", out="loan_median")
-    return (
-        means.join(medians, "sector")
-        .select("sector", "loan_avg", "loan_median")
-        .orderBy(F.col("loan_avg").desc(), F.col("sector"))
+    whole = F.col("loan_amount").try_cast("long")
+    return mean_median_by(clean, "sector", "loan_amount", whole, "loan_avg", "loan_median").orderBy(
+        F.col("loan_avg").desc(), F.col("sector")
     )
 
 
