@@ -5,6 +5,7 @@
     python -m quarry price-leaderboard PRICES_CSV OUT_DIR
     python -m quarry ip-export IP_NUMBERS_PARQUET OUT_DIR
     python -m quarry running-age LINES_DIR CHECKPOINT_DIR [--format text|parquet]
+    python -m quarry classification-study EXAMS_PARQUET OUT_DIR
 
 Each job writes to a target that must not exist yet.
 """
@@ -38,6 +39,9 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("lines_dir")
     p.add_argument("checkpoint_dir")
     p.add_argument("--format", default="text")
+    p = sub.add_parser("classification-study")
+    p.add_argument("exams")
+    p.add_argument("out_dir")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"quarry-{args.job}").getOrCreate()
@@ -62,6 +66,13 @@ def main(argv: list[str] | None = None) -> None:
 
         lines = read_line_stream(spark, args.format, args.lines_dir)
         write_snapshots(running_mean_age(lines), args.checkpoint_dir, "running_age", sink="console").awaitTermination()
+    elif args.job == "classification-study":
+        from quarry.plans.classification import classification_study, write_study_reports
+
+        study = classification_study(spark, spark.read.parquet(args.exams))
+        write_study_reports(study, args.out_dir)
+        for name, model in study.models.items():
+            model.write().save(f"{args.out_dir.rstrip('/')}/models/{name}")
 
 
 if __name__ == "__main__":
