@@ -177,3 +177,20 @@ def test_null_crime_type_is_skipped_not_replaced(spark):
     )
     out = {r["district"]: r["frequent_crime_types"] for r in I.top_crime_types(freq).collect()}
     assert out == {"D": "a, b", "E": ""}
+
+
+@pytest.mark.parametrize("buckets", [1, 3, 8])
+def test_bucketed_pair_alignment_equals_plain_self_join(spark, buckets):
+    from quarry.operators.series import align_pairs
+
+    # Day 0 holds every ticker (a hot day); the other days hold a few each.
+    rows = [(f"T{i:02d}", dt.date(2021, 1, 1), float(i)) for i in range(40)]
+    rows += [(f"T{i:02d}", dt.date(2021, 1, 1 + d), float(i * d)) for d in range(1, 6) for i in range(d, 40, 7)]
+    daily = spark.createDataFrame(rows, "name string, trade_date date, close double")
+    got = sorted(tuple(r) for r in align_pairs(daily, "name", "trade_date", "close", buckets=buckets).collect())
+    a, b = daily.alias("a"), daily.alias("b")
+    plain = a.join(b, (F.col("a.trade_date") == F.col("b.trade_date")) & (F.col("a.name") < F.col("b.name"))).select(
+        F.col("a.name"), F.col("b.name"), F.col("a.trade_date"), F.col("a.close"), F.col("b.close")
+    )
+    assert got == sorted(tuple(r) for r in plain.collect())
+    assert len(got) == 40 * 39 // 2 + sum(len(range(d, 40, 7)) * (len(range(d, 40, 7)) - 1) // 2 for d in range(1, 6))
