@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An age: an optional sign and ASCII digits (range-checked by the cast).
-AGE_PATTERN = r"^[+-]?[0-9]+$"
+AGE_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def line_pieces(value: Column) -> Column:

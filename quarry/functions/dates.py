@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A date text: yyyy-MM-dd, alone or followed by a space or 'T' and anything.
-DATE_PREFIX_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]|$)"
+# A date text: yyyy-MM-dd, alone or followed by a space or 'T' and anything (\z: end of text).
+DATE_PREFIX_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]|\z)"
 # A timestamp text: 'yyyy-MM-dd HH:mm:ss' and a UTC offset written +hh:mm or -hh:mm.
-OFFSET_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}$"
+OFFSET_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}\z"
+
+
+# White-space characters stripped around dates: blank, tab, newline, vertical tab, form feed, carriage return.
+WHITESPACE = " \t\n\x0b\f\r"
 
 
 def strip_whitespace(c: Column) -> Column:
     """Remove leading and trailing white space of any kind (not only blanks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(WHITESPACE))
 
 
 def leading_date(c: Column) -> Column:

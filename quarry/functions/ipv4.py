@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 MAX_IPV4 = 4294967295  # 2^32 - 1, the address 255.255.255.255
 # Exactly four dot-separated groups of one to three ASCII digits.
-DOTTED_QUAD_PATTERN = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
+DOTTED_QUAD_PATTERN = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
 
 
 def ipv4_from_long(c: Column) -> Column:

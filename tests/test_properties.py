@@ -40,7 +40,7 @@ def py_client(line):
 
 
 def test_client_lines_follow_the_split_rule(spark):
-    lines = _strings(" aF1+-\t90", 3000, 12) + ["a F 2147483648", "a F -2147483648", "a F 99999999999"]
+    lines = _strings(" aF1+-\t90\n", 3000, 12) + ["a F 2147483648", "a F -2147483648", "a F 99999999999", "a F 30\n"]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, value string")
     got = [tuple(r) if r["age"] is not None else None
            for r in df.orderBy("i").select(*client_fields(F.col("value"))).collect()]
@@ -56,7 +56,7 @@ def py_ipv4_text(text):
 
 
 def test_ipv4_text_rule(spark):
-    texts = _strings("0123456789.. 5", 3000, 16) + ["1.2.3.4", "255.255.255.255", "256.1.1.1", "001.002.003.004"]
+    texts = _strings("0123456789.. 5\n", 3000, 16) + ["1.2.3.4", "255.255.255.255", "256.1.1.1", "001.002.003.004", "1.2.3.4\n"]
     assert _eval(spark, texts, ipv4_to_long) == [py_ipv4_text(t) for t in texts]
 
 
@@ -111,7 +111,7 @@ def test_offset_timestamps_match_python(spark):
         h, mi, s = RNG.randint(0, 24), RNG.randint(0, 59), RNG.randint(0, 59)
         sign, oh, om = RNG.choice("+-"), RNG.randint(0, 14), RNG.choice([0, 30, 45])
         texts.append(f"{y:04d}-{mo:02d}-{d:02d} {h:02d}:{mi:02d}:{s:02d}{sign}{oh:02d}:{om:02d}")
-    texts += ["2020-01-01 00:00:00", "", "2020-01-01T00:00:00+00:00"]
+    texts += ["2020-01-01 00:00:00", "", "2020-01-01T00:00:00+00:00", "2020-01-01 00:00:00+00:00\n"]
 
     def py(t):
         m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})([+-])(\d{2}):(\d{2})", t)
