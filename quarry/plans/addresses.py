@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from quarry.functions.ipv4 import ipv4_from_long, ipv4_to_long
 from quarry.session import fresh_path
 from quarry.sources.sinks import write_csv_headerless
-from quarry.sources.tables import load
+from quarry.sources.tables import load, read_exported_csv
 
 DECODED_SCHEMA = T.StructType(
     [
@@ -51,7 +51,7 @@ def ip_decode_export_job(numbers: DataFrame, out_path: str) -> None:
 def ip_decode_export_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     out = fresh_path(spark, "ip-export")
     ip_decode_export_job(load(spark, base_dir, "ip_numbers"), out)
-    return spark.read.schema(DECODED_SCHEMA).csv(out)
+    return read_exported_csv(spark, out, DECODED_SCHEMA, header=False)
 
 
 def ip_encode_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:

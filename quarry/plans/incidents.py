@@ -22,7 +22,7 @@ from quarry.operators.quantiles import exact_median_by
 from quarry.operators.ranking import ordered_list, top_n_per_group
 from quarry.session import fresh_path, materialize
 from quarry.sources.sinks import write_csv
-from quarry.sources.tables import load, read_csv
+from quarry.sources.tables import load, read_csv, read_exported_csv
 
 UNKNOWN_DISTRICT = "Unknown"
 
@@ -238,7 +238,7 @@ def _codes(spark, base_dir):
 def _exported_report(spark: SparkSession, base_dir: str, fan_out: bool) -> DataFrame:
     out = fresh_path(spark, "district-report")
     write_district_report(district_report(_incidents(spark, base_dir), _codes(spark, base_dir), fan_out=fan_out), out)
-    return spark.read.option("header", True).schema(REPORT_SCHEMA).csv(out)
+    return read_exported_csv(spark, out, REPORT_SCHEMA, header=True)
 
 
 def district_report_from_tables(spark, base_dir):

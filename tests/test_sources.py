@@ -80,3 +80,17 @@ def test_write_text_and_csv_refuse_existing_paths(spark, scratch):
     out2 = os.path.join(scratch, "c")
     write_csv(df, out2, header=True, order_by=["line"], single_file=True)
     assert _one_part(out2) == ["line,pos", "a,1", "b,2"]
+
+
+def test_exported_csv_keeps_empty_strings_apart_from_null(spark, scratch):
+    from quarry.plans import incidents as inc
+    from quarry.sources.tables import read_exported_csv
+
+    df = spark.createDataFrame(
+        [("A", 1, 2, "", None, 1.5), ("", 0, 0, "x, y", 42.123456789012345, None), ("C,D", 1, 1, 'q "z"', -1.0, 0.0)],
+        inc.REPORT_SCHEMA,
+    )
+    out = os.path.join(scratch, "r")
+    inc.write_district_report(df, out)
+    back = read_exported_csv(spark, out, inc.REPORT_SCHEMA, header=True)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
