@@ -39,3 +39,18 @@ CASES = [
 @pytest.mark.parametrize("report,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_sql(spark, duck, folder, report, sql, ordered):
     assert_same(report(spark, data_dir(folder)), duck(folder), sql, ordered=ordered)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_median_is_a_value_near_the_middle_rank(spark, duck, folder):
+    got = {r["sector"]: r["loan_median_approx"] for r in L.loan_median_by_sector_approx_from_tables(spark, data_dir(folder)).collect()}
+    con = duck(folder)
+    values = {}
+    for sector, amount in con.sql(f"SELECT sector, loan_amount FROM ({L.CLEAN_LOANS_SQL}) WHERE loan_amount IS NOT NULL").fetchall():
+        values.setdefault(sector, []).append(amount)
+    assert set(got) == set(values)
+    for sector, vals in values.items():
+        m, n = got[sector], len(vals)
+        assert m in vals
+        assert sum(v < m for v in vals) <= n / 2 + n / 100
+        assert sum(v <= m for v in vals) >= n / 2 - n / 100
