@@ -118,3 +118,97 @@ def pair_correlation(
     kept = stats.where((F.col("days") >= min_days) & (F.col("_vx") > 0) & (F.col("_vy") > 0))
     r = F.col("_cov") / (F.sqrt(F.col("_vx")) * F.sqrt(F.col("_vy")))
     return kept.select(*names, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)).alias("r"), "days")
+
+
+# Keys per block for blocked pair statistics (see pair_correlation_blocked).
+PAIR_BLOCK_SIZE = 256
+
+
+def _block_pair_statistics(key: str, date: str, value: str, min_days: int):
+    """The per-group function of ``pair_correlation_blocked``: Pearson r of
+    every key pair of two blocks, from their day-by-key matrices."""
+    import numpy as np
+    import pandas as pd
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        ga, gb = int(pdf["_ga"].iloc[0]), int(pdf["_gb"].iloc[0])
+        wide = pdf.pivot_table(index=date, columns=key, values=value, aggfunc="max")
+        names_a = sorted(pdf.loc[pdf["_blk"] == ga, key].unique())
+        names_b = sorted(pdf.loc[pdf["_blk"] == gb, key].unique())
+        xa = wide[names_a].to_numpy(dtype=float)
+        xb = wide[names_b].to_numpy(dtype=float)
+        ma, mb = ~np.isnan(xa), ~np.isnan(xb)
+        rows = []
+        for i, name in enumerate(names_a):
+            col = xa[:, i][:, None]
+            shared = ma[:, i][:, None] & mb
+            if ga == gb:
+                # Within one block each unordered pair once: partners after i.
+                shared[:, : i + 1] = False
+            n = shared.sum(axis=0)
+            keep = n >= max(min_days, 1)
+            if not keep.any():
+                continue
+            safe_n = np.where(keep, n, 1)
+            va_ = np.where(shared, col, 0.0)
+            vb_ = np.where(shared, xb, 0.0)
+            mean_a = va_.sum(axis=0) / safe_n
+            mean_b = vb_.sum(axis=0) / safe_n
+            da = np.where(shared, col - mean_a, 0.0)
+            db = np.where(shared, xb - mean_b, 0.0)
+            cov = (da * db).sum(axis=0) / safe_n
+            var_a = (da * da).sum(axis=0) / safe_n
+            var_b = (db * db).sum(axis=0) / safe_n
+            # A series is constant over the shared days when its smallest and
+            # largest shared values are equal; tested exactly, not by variance.
+            flat_a = np.where(shared, col, np.inf).min(axis=0) == np.where(shared, col, -np.inf).max(axis=0)
+            flat_b = np.where(shared, xb, np.inf).min(axis=0) == np.where(shared, xb, -np.inf).max(axis=0)
+            keep &= ~flat_a & ~flat_b
+            with np.errstate(divide="ignore", invalid="ignore"):
+                r = np.clip(cov / (np.sqrt(var_a) * np.sqrt(var_b)), -1.0, 1.0)
+            for j in np.flatnonzero(keep):
+                other = names_b[j]
+                first, second = (name, other) if name < other else (other, name)
+                rows.append((first, second, float(r[j]), int(n[j])))
+        return pd.DataFrame(rows, columns=["name_a", "name_b", "r", "days"])
+
+    return run
+
+
+def pair_correlation_blocked(
+    daily: DataFrame,
+    key: str,
+    date: str,
+    value: str,
+    block_size: int = PAIR_BLOCK_SIZE,
+    min_days: int = 2,
+) -> DataFrame:
+    """Pearson r of ``value`` for every pair of keys over the days both have
+    one: ``(name_a, name_b, r, days)`` with ``name_a < name_b``.
+
+    ``daily`` holds one row per ``(key, date)``. All-pairs work is quadratic
+    in the number of keys, so keys are hashed into blocks of about
+    ``block_size`` and each pair of blocks becomes one group holding both
+    blocks' series: every row is shuffled once per block pair it belongs to,
+    and each group turns into exactly its pairs' results, so no aligned pair
+    rows are ever materialised or shuffled. Inside a group the series are a
+    day-by-key matrix and the moments are computed with vectorised two-pass
+    sums. Pairs with fewer than ``min_days`` shared days, or with a series
+    that is constant on them, are left out; r is clipped to [-1, 1].
+    """
+    import math
+
+    keys = daily.select(key).distinct().count()
+    blocks = max(1, math.ceil(keys / block_size))
+    blk = F.pmod(F.xxhash64(F.col(key)), F.lit(blocks))
+    routed = (
+        daily.select(F.col(key), F.col(date), F.col(value).cast("double").alias(value), blk.alias("_blk"))
+        .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+        .select(
+            key, date, value, "_blk",
+            F.least("_blk", "_other").alias("_ga"),
+            F.greatest("_blk", "_other").alias("_gb"),
+        )
+    )
+    schema = "name_a string, name_b string, r double, days bigint"
+    return routed.groupBy("_ga", "_gb").applyInPandas(_block_pair_statistics(key, date, value, min_days), schema)

@@ -3,9 +3,11 @@ correlation of tickers, plus the three-line leaderboard that names the
 leaders of each.
 
 Every report reads only complete rows. Day-over-day work joins on
-``(name, date)``; pair work aligns tickers day by day with hash-bucketed
-keys (see ``align_pairs``) and folds each pair into mergeable moments, so
-neither a busy ticker nor a busy day is handled by one task.
+``(name, date)``. Pair correlations group tickers into blocks and compute
+each pair of blocks in one task (see ``pair_correlation_blocked``), so the
+quadratic pair work is spread evenly and no aligned pair rows are shuffled;
+the aligned rows themselves, when asked for, come from a join on the date
+and hash-bucket pair (see ``align_pairs``), so a busy day is split too.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from quarry.operators.cleaning import complete_rows, incomplete_rows
 from quarry.operators.joins import with_previous_day
 from quarry.operators.ranking import top_k
-from quarry.operators.series import align_pairs, daily_max, daily_returns, densify_daily, pair_correlation
+from quarry.operators.series import align_pairs, daily_max, daily_returns, densify_daily, pair_correlation_blocked
 from quarry.session import fresh_path
 from quarry.sources.sinks import write_text
 from quarry.sources.tables import PRICE_SCHEMA, load, read_prices_csv
@@ -96,7 +98,7 @@ def aligned_pairs(complete: DataFrame) -> DataFrame:
 
 def pairwise_correlation(complete: DataFrame) -> DataFrame:
     """Pearson r of closing levels per pair over shared days, highest first."""
-    return pair_correlation(aligned_pairs(complete)).orderBy(
+    return pair_correlation_blocked(daily_closes(complete), "name", "trade_date", "close").orderBy(
         F.col("r").desc(), F.col("name_a"), F.col("name_b")
     )
 
@@ -105,8 +107,7 @@ def pairwise_return_correlation(complete: DataFrame) -> DataFrame:
     """Pearson r of daily returns per pair, over days both have a return."""
     daily = daily_max(complete, "name", "trade_date", "close")
     returns = daily_returns(daily, "name", "trade_date", "close", out="ret")
-    aligned = align_pairs(returns, "name", "trade_date", "ret", values=("ret_a", "ret_b"))
-    return pair_correlation(aligned, values=("ret_a", "ret_b"))
+    return pair_correlation_blocked(returns, "name", "trade_date", "ret")
 
 
 def ticker_volatility(complete: DataFrame) -> DataFrame:

@@ -194,3 +194,27 @@ def test_bucketed_pair_alignment_equals_plain_self_join(spark, buckets):
     )
     assert got == sorted(tuple(r) for r in plain.collect())
     assert len(got) == 40 * 39 // 2 + sum(len(range(d, 40, 7)) * (len(range(d, 40, 7)) - 1) // 2 for d in range(1, 6))
+
+
+@pytest.mark.parametrize("block_size", [1, 3, 7, 256])
+def test_blocked_correlation_equals_aligned_moments(spark, block_size):
+    import random
+
+    from quarry.operators.series import align_pairs, pair_correlation, pair_correlation_blocked
+
+    rng = random.Random(block_size)
+    rows = []
+    for t in range(25):
+        for d in range(30):
+            if rng.random() < 0.7:
+                # Some tickers are flat throughout, some flat on a stretch of days.
+                v = 5.0 if t % 9 == 0 else (2.0 if t % 7 == 0 and d < 15 else round(rng.uniform(1, 100), 2))
+                rows.append((f"T{t:02d}", dt.date(2021, 1, 1) + dt.timedelta(days=d), v))
+    daily = spark.createDataFrame(rows, "name string, trade_date date, close double")
+    blocked = {(r[0], r[1]): (r[2], r[3]) for r in
+               pair_correlation_blocked(daily, "name", "trade_date", "close", block_size=block_size).collect()}
+    moments = {(r[0], r[1]): (r[2], r[3]) for r in pair_correlation(align_pairs(daily, "name", "trade_date", "close")).collect()}
+    assert blocked.keys() == moments.keys()
+    for pair, (r, n) in moments.items():
+        assert blocked[pair][1] == n
+        assert blocked[pair][0] == pytest.approx(r, rel=1e-9, abs=1e-12)
