@@ -55,3 +55,23 @@ def test_stream_resumes_after_restart(spark, scratch):
     with open(os.path.join(source, "2.txt"), "w") as fh:
         fh.write("b F 20 x\nc M 7.5\n")
     assert run("restart_two") == {"F": 15.0}
+
+
+def test_stream_over_many_micro_batches_equals_batch(spark, scratch):
+    source = os.path.join(scratch, "lines")
+    os.makedirs(source)
+    table = spark.read.parquet(data_dir("sf0.01") + "/client_lines.parquet")
+    rows = [r["value"] for r in table.collect()]
+    for i in range(5):
+        with open(os.path.join(source, f"part-{i}.txt"), "w") as fh:
+            fh.write("\n".join(rows[i::5]) + "\n")
+    lines = S.read_line_stream(spark, "text", source, maxFilesPerTrigger="1")
+    query = S.write_snapshots(S.running_mean_age(lines), os.path.join(scratch, "ckpt"), "many_batches", availableNow=True)
+    query.awaitTermination()
+    assert len(query.recentProgress) >= 5
+    streamed = {r["gender"]: r["avg_age"] for r in spark.table("many_batches").collect()}
+    text = spark.read.text(source)
+    batch = {r["gender"]: r["avg_age"] for r in C.mean_age_by_gender(C.parse_client_lines(text)).collect()}
+    assert streamed.keys() == batch.keys()
+    for g, v in batch.items():
+        assert streamed[g] == pytest.approx(v, rel=1e-12)
