@@ -6,43 +6,61 @@ into one task.
 histogram with a range-partitioned sort: a group with many distinct values is
 split over several tasks, each task computes running counts for its slice,
 and per-slice offsets (one row per task and group) turn those into ranks
-within the group. Only the histogram rows at the middle ranks are kept.
+within the group. Only the histogram rows at the middle ranks are kept. The
+range-sorted histogram is checkpointed, so the input is read once and the
+lineage is cut before the ranking.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import materialize
 
-def exact_median_by(
-    df: DataFrame,
+
+def value_histogram(
+    df: DataFrame, keys: str | Sequence[str], value: Column | str, sums: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """``(keys..., _v, _c)``: each distinct non-NULL value per key and how often
+    it occurs, plus the per-bucket sums named in ``sums``."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    v = F.col(value) if isinstance(value, str) else value
+    extra = dict(sums or {})
+    rows = df.select(*keys, v.alias("_v"), *[c.alias(n) for n, c in extra.items()]).where(F.col("_v").isNotNull())
+    return rows.groupBy(*keys, "_v").agg(
+        F.count(F.lit(1)).alias("_c"), *[F.sum(n).alias(n) for n in extra]
+    )
+
+
+def median_from_histogram(
+    hist: DataFrame,
     keys: str | Sequence[str],
-    value: str,
     out: str = "median",
     lower: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Median of ``value`` per key, NULLs ignored; keys with no value are absent.
+    """Median per key from a ``value_histogram`` (see ``exact_median_by``).
 
-    With ``lower=False`` the two middle values of an even count are
-    interpolated (1, 2, 3, 10 give 2.5). With ``lower=True`` the result is
-    the smallest value ``c`` with at least half of the values ``<= c``
-    (1, 2, 3, 10 give 2), always one of the values.
+    Columns named in ``carry`` are summed per key on the way, and the key's
+    value count is returned as ``_count``, so totals and means need no
+    second pass over the data.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    hist = (
-        df.select(*keys, F.col(value).alias("_v"))
-        .where(F.col("_v").isNotNull())
-        .groupBy(*keys, "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
+    carry = list(carry)
+    # The range-sorted histogram is read twice (running counts and per-slice
+    # totals), so it is checkpointed once instead of being recomputed.
+    sliced = materialize(
+        hist.select(*keys, "_v", "_c", *carry)
+        .repartitionByRange(*keys, "_v")
+        .withColumn("_slice", F.spark_partition_id())
     )
-    sliced = hist.repartitionByRange(*keys, "_v").withColumn("_slice", F.spark_partition_id())
     running = Window.partitionBy("_slice", *keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     local = sliced.withColumn("_run", F.sum("_c").over(running))
 
-    per_slice = local.groupBy("_slice", *keys).agg(F.sum("_c").alias("_t"))
+    per_slice = sliced.groupBy("_slice", *keys).agg(F.sum("_c").alias("_t"))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_slice.select(
         "_slice",
@@ -60,6 +78,8 @@ def exact_median_by(
     ranked = local.join(o, cond).select(
         *keys,
         "_v",
+        "_c",
+        *carry,
         (F.col("_off") + F.col("_run")).alias("_hi"),
         (F.col("_off") + F.col("_run") - F.col("_c") + 1).alias("_lo"),
         # 1-based ranks of the lower and upper middle values.
@@ -70,12 +90,35 @@ def exact_median_by(
     def at(rank: str):
         return F.min(F.when((F.col("_lo") <= F.col(rank)) & (F.col(rank) <= F.col("_hi")), F.col("_v")))
 
-    middle = ranked.groupBy(*keys).agg(at("_r1").alias("_m1"), at("_r2").alias("_m2"))
+    middle = ranked.groupBy(*keys).agg(
+        at("_r1").alias("_m1"),
+        at("_r2").alias("_m2"),
+        F.sum("_c").alias("_count"),
+        *[F.sum(c).alias(c) for c in carry],
+    )
+    passed = ["_count", *carry] if carry else []
     if lower:
-        return middle.select(*keys, F.col("_m1").alias(out))
+        return middle.select(*keys, F.col("_m1").alias(out), *passed)
     m1 = F.col("_m1").cast("double")
     m2 = F.col("_m2").cast("double")
-    return middle.select(*keys, (m1 + (m2 - m1) * F.lit(0.5)).alias(out))
+    return middle.select(*keys, (m1 + (m2 - m1) * F.lit(0.5)).alias(out), *passed)
+
+
+def exact_median_by(
+    df: DataFrame,
+    keys: str | Sequence[str],
+    value: str,
+    out: str = "median",
+    lower: bool = False,
+) -> DataFrame:
+    """Median of ``value`` per key, NULLs ignored; keys with no value are absent.
+
+    With ``lower=False`` the two middle values of an even count are
+    interpolated (1, 2, 3, 10 give 2.5). With ``lower=True`` the result is
+    the smallest value ``c`` with at least half of the values ``<= c``
+    (1, 2, 3, 10 give 2), always one of the values.
+    """
+    return median_from_histogram(value_histogram(df, keys, value), keys, out, lower)
 
 
 def approx_median_by(
@@ -92,12 +135,23 @@ def approx_median_by(
 
 
 def mean_median_by(
-    df: DataFrame, key: str, value: str, median_of: F.Column | None = None, mean: str = "mean", median: str = "median"
+    df: DataFrame,
+    key: str,
+    value: str,
+    median_of: Column | None = None,
+    mean: str = "mean",
+    median: str = "median",
+    count: str | None = None,
 ) -> DataFrame:
     """Mean of ``value`` and exact interpolated median of ``median_of``
-    (default: the value itself) per key, over rows with a non-NULL value."""
-    present = df.where(F.col(value).isNotNull())
-    means = present.groupBy(key).agg(F.avg(value).alias(mean))
+    (default: the value itself) per key, over rows with a non-NULL value.
+
+    Mean, median and the optional row ``count`` all come from one histogram,
+    so the input is scanned once.
+    """
     target = F.col(value) if median_of is None else median_of
-    medians = exact_median_by(present.select(key, target.alias("_m")), key, "_m", out=median)
-    return means.join(medians, key).select(key, mean, median)
+    present = df.where(F.col(value).isNotNull())
+    hist = value_histogram(present, key, target, sums={"_s": F.col(value)})
+    both = median_from_histogram(hist, key, out=median, carry=["_s"])
+    cols = [key] + ([F.col("_count").alias(count)] if count is not None else [])
+    return both.select(*cols, (F.col("_s") / F.col("_count")).alias(mean), median)

@@ -17,7 +17,7 @@ from quarry.functions.text import count_list_entries
 from quarry.operators.aggregates import count_by, missing_counts, sum_by, table_profile
 from quarry.operators.cleaning import invalid_date_rows, keep_valid_dates
 from quarry.operators.joins import distinct_pairs, sized_broadcast
-from quarry.operators.quantiles import approx_median_by, exact_median_by, mean_median_by
+from quarry.operators.quantiles import approx_median_by, mean_median_by
 from quarry.session import fresh_name, fresh_path
 from quarry.sources.sinks import save_table
 from quarry.sources.tables import load, read_table
@@ -182,14 +182,8 @@ def funding_delay_by_sector(clean: DataFrame) -> DataFrame:
     """Hours from posting to full funding per sector: count, mean, exact median."""
     posted = offset_timestamp_epoch_seconds(F.col("posted_time"))
     funded = offset_timestamp_epoch_seconds(F.col("funded_time"))
-    delays = clean.select("sector", ((funded - posted) / F.lit(3600.0)).alias("_hours")).where(
-        F.col("_hours").isNotNull()
-    )
-    stats = delays.groupBy("sector").agg(
-        F.count(F.lit(1)).alias("funded_loans"), F.avg("_hours").alias("mean_hours")
-    )
-    medians = exact_median_by(delays, "sector", "_hours", out="median_hours")
-    return stats.join(medians, "sector").select("sector", "funded_loans", "mean_hours", "median_hours")
+    delays = clean.select("sector", ((funded - posted) / F.lit(3600.0)).alias("_hours"))
+    return mean_median_by(delays, "sector", "_hours", mean="mean_hours", median="median_hours", count="funded_loans")
 
 
 def loan_country_report(clean: DataFrame, regions: DataFrame) -> DataFrame:
