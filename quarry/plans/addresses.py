@@ -36,10 +36,12 @@ def encode_ipv4(df: DataFrame, col: str, out: str = "ip_value") -> DataFrame:
 
 
 def ip_decode_export(numbers: DataFrame) -> DataFrame:
+    """``rec_id, ip_value`` and the dotted form ``ip`` of each integer address."""
     return decode_ipv4(numbers.select("rec_id", "ip_value"), "ip_value", "ip")
 
 
 def ip_encode(addresses: DataFrame) -> DataFrame:
+    """``rec_id, ip_text`` and the integer value ``ip_value`` of each dotted address."""
     return encode_ipv4(addresses.select("rec_id", "ip_text"), "ip_text", "ip_value")
 
 

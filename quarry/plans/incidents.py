@@ -65,10 +65,12 @@ def _code_types(codes: DataFrame, fan_out: bool) -> DataFrame:
 
 
 def district_totals(incidents: DataFrame) -> DataFrame:
+    """Rows with an incident number per district (a row count, not distinct incidents)."""
     return with_district(incidents).groupBy("district").agg(F.count("incident_number").alias("crimes_total"))
 
 
 def monthly_incident_counts(incidents: DataFrame) -> DataFrame:
+    """Rows with an incident number per district, year and month present in the data."""
     return (
         with_district(incidents)
         .groupBy("district", "year", "month")
@@ -100,6 +102,7 @@ def crime_type_frequency(incidents: DataFrame, codes: DataFrame, fan_out: bool =
 
 
 def crime_type_frequency_fan_out(incidents: DataFrame, codes: DataFrame) -> DataFrame:
+    """Crime-type frequencies where each listing of a code counts its incidents again."""
     return crime_type_frequency(incidents, codes, fan_out=True)
 
 
@@ -115,14 +118,17 @@ def top_crime_types(frequency: DataFrame, n: int = 3, sep: str = ", ") -> DataFr
 
 
 def top_crime_types_per_district(incidents: DataFrame, codes: DataFrame) -> DataFrame:
+    """Per district, its three most frequent crime types joined with ', '."""
     return top_crime_types(crime_type_frequency(incidents, codes))
 
 
 def district_centroids(incidents: DataFrame) -> DataFrame:
+    """Mean latitude and longitude per district; placeholder coordinates are ordinary values."""
     return group_centroid(with_district(incidents), "district", "lat", "long")
 
 
 def incidents_with_crime_type(incidents: DataFrame, codes: DataFrame) -> DataFrame:
+    """Incident rows with their code's crime type; rows with unknown codes drop."""
     joined = lookup_join(
         incidents.select("incident_number", "offense_code", "district", "year", "month"),
         _code_types(codes, fan_out=False),
@@ -133,6 +139,7 @@ def incidents_with_crime_type(incidents: DataFrame, codes: DataFrame) -> DataFra
 
 
 def crime_type_monthly_trend(incidents: DataFrame, codes: DataFrame) -> DataFrame:
+    """Numbered incident rows per crime type, year and month, across districts."""
     return (
         incidents_with_crime_type(incidents, codes)
         .groupBy("crime_type", "year", "month")
@@ -207,6 +214,7 @@ def district_report(incidents: DataFrame, codes: DataFrame, top_n: int = 3, fan_
 
 
 def district_report_fan_out(incidents: DataFrame, codes: DataFrame) -> DataFrame:
+    """The district report with crime types ranked as in ``crime_type_frequency_fan_out``."""
     return district_report(incidents, codes, fan_out=True)
 
 

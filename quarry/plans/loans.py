@@ -69,14 +69,18 @@ def _by_country_then_region(per_country: DataFrame, regions: DataFrame, fan_out:
 
 
 def loan_profile(clean: DataFrame) -> DataFrame:
+    """One row: clean row count, first and last posting date, smallest and largest loan amount."""
     return table_profile(clean, posting_date(), "loan_amount")
 
 
 def loan_missing_counts(clean: DataFrame) -> DataFrame:
+    """Per column of the clean loans, how many values are NULL and how many are the empty string."""
     return missing_counts(clean)
 
 
 def loan_epoch_seconds(clean: DataFrame) -> DataFrame:
+    """Per clean row: the posting date and the posted, disbursed and funded times as Unix seconds
+    (NULL when unparsable)."""
     return clean.select(
         "loan_id",
         date_epoch_seconds(posting_date()).alias("dt_unix"),
@@ -87,10 +91,13 @@ def loan_epoch_seconds(clean: DataFrame) -> DataFrame:
 
 
 def loans_by_country(clean: DataFrame) -> DataFrame:
+    """Clean loan rows per country, most first."""
     return count_by(clean, "country", "loans_num").orderBy(F.col("loans_num").desc(), F.col("country"))
 
 
 def loans_by_region(clean: DataFrame, regions: DataFrame, fan_out: bool = False) -> DataFrame:
+    """Clean loans per world region, each loan matched once per distinct (country, world region)
+    pair; with ``fan_out`` once per place row of its country instead."""
     per_country = count_by(clean, "country", "_n")
     joined = _by_country_then_region(per_country, regions, fan_out)
     return (
@@ -101,10 +108,13 @@ def loans_by_region(clean: DataFrame, regions: DataFrame, fan_out: bool = False)
 
 
 def loans_by_region_fan_out(clean: DataFrame, regions: DataFrame) -> DataFrame:
+    """Loans per world region, counted once per place row of the loan's country."""
     return loans_by_region(clean, regions, fan_out=True)
 
 
 def loan_sum_by_region(clean: DataFrame, regions: DataFrame, fan_out: bool = False) -> DataFrame:
+    """Loan volume per world region, through distinct (country, world region) pairs; with
+    ``fan_out`` once per place row of the country."""
     per_country = sum_by(clean, "country", "loan_amount", "_s")
     joined = _by_country_then_region(per_country, regions, fan_out)
     return (
@@ -115,10 +125,13 @@ def loan_sum_by_region(clean: DataFrame, regions: DataFrame, fan_out: bool = Fal
 
 
 def loan_sum_by_region_fan_out(clean: DataFrame, regions: DataFrame) -> DataFrame:
+    """Loan volume per world region, added once per place row of the loan's country."""
     return loan_sum_by_region(clean, regions, fan_out=True)
 
 
 def loan_region_sector_summary(clean: DataFrame, regions: DataFrame) -> DataFrame:
+    """Loan count and volume per (world region, sector), loans matched through distinct country
+    pairs."""
     per_key = clean.groupBy("country", "sector").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("loan_amount").alias("_s")
     )
@@ -129,6 +142,7 @@ def loan_region_sector_summary(clean: DataFrame, regions: DataFrame) -> DataFram
 
 
 def borrower_gender_totals(clean: DataFrame) -> DataFrame:
+    """One row: female and male entries over all clean borrower lists."""
     return clean.agg(
         F.coalesce(F.sum(_female()), F.lit(0)).cast("long").alias("female_num"),
         F.coalesce(F.sum(_male()), F.lit(0)).cast("long").alias("male_num"),
@@ -136,6 +150,8 @@ def borrower_gender_totals(clean: DataFrame) -> DataFrame:
 
 
 def female_majority_countries(clean: DataFrame) -> DataFrame:
+    """Countries listing strictly more female than male borrowers, with the female share,
+    highest first."""
     per_country = clean.groupBy("country").agg(
         F.coalesce(F.sum(_female()), F.lit(0)).alias("_f"), F.coalesce(F.sum(_male()), F.lit(0)).alias("_m")
     )
@@ -147,12 +163,14 @@ def female_majority_countries(clean: DataFrame) -> DataFrame:
 
 
 def loan_gender_counts(clean: DataFrame) -> DataFrame:
+    """Per clean row: its female and male borrower entries (NULL for a NULL list)."""
     return clean.select(
         "loan_id", _female().cast("int").alias("female_num"), _male().cast("int").alias("male_num")
     )
 
 
 def loan_sum_by_sector(clean: DataFrame) -> DataFrame:
+    """Loan volume per sector, largest first."""
     return sum_by(clean, "sector", "loan_amount", "loan_sum").orderBy(F.col("loan_sum").desc(), F.col("sector"))
 
 
@@ -169,10 +187,13 @@ def loan_mean_median_by_sector(clean: DataFrame) -> DataFrame:
 
 
 def loan_median_by_sector_approx(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate median loan amount per sector from a mergeable quantile sketch, for tables
+    too large for an exact median."""
     return approx_median_by(clean, "sector", "loan_amount", out="loan_median_approx", accuracy=accuracy)
 
 
 def loan_monthly_volume(clean: DataFrame) -> DataFrame:
+    """Loans and volume per calendar month of posting."""
     return clean.groupBy(F.trunc(posting_date(), "month").alias("month_start")).agg(
         F.count(F.lit(1)).alias("loans_num"), F.sum("loan_amount").cast("double").alias("loan_sum")
     )

@@ -32,6 +32,7 @@ def prices_complete_rows(prices: DataFrame) -> DataFrame:
 
 
 def price_incomplete_rows(prices: DataFrame) -> DataFrame:
+    """Rows the price reports drop because a field is missing, unchanged."""
     return incomplete_rows(prices, PRICE_COLUMNS)
 
 
@@ -51,6 +52,7 @@ def price_range(complete: DataFrame, zero_seeded: bool = False) -> DataFrame:
 
 
 def price_range_zero_seeded(complete: DataFrame) -> DataFrame:
+    """Price range with both extremes seeded at zero (for positive prices, the highest high)."""
     return price_range(complete, zero_seeded=True)
 
 
@@ -80,10 +82,13 @@ def max_daily_gain(complete: DataFrame, shifted_divisor: bool = False) -> DataFr
 
 
 def max_daily_gain_shifted_divisor(complete: DataFrame) -> DataFrame:
+    """Largest ``close / (previous close - 1)`` per name."""
     return max_daily_gain(complete, shifted_divisor=True)
 
 
 def densify_daily_close(complete: DataFrame) -> DataFrame:
+    """Every ticker on one daily calendar from the first to the last trading day; NULL where no
+    price."""
     return densify_daily(complete, "name", "trade_date", "close").select("name", "trade_date", "close")
 
 
@@ -93,6 +98,7 @@ def daily_closes(complete: DataFrame) -> DataFrame:
 
 
 def aligned_pairs(complete: DataFrame) -> DataFrame:
+    """Every ticker pair ``name_a < name_b`` with both closes on each day both have one."""
     return align_pairs(daily_closes(complete), "name", "trade_date", "close")
 
 
@@ -123,16 +129,19 @@ def ticker_volatility(complete: DataFrame) -> DataFrame:
 
 
 def top_price_range(complete: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` widest price ranges, ranked from 1."""
     ranked = top_k(price_range(complete), [F.col("price_range").desc(), F.col("name")], k)
     return ranked.select("rank", "name", "price_range")
 
 
 def top_daily_gain(complete: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` largest one-day gains, ranked from 1."""
     ranked = top_k(max_daily_gain(complete), [F.col("max_gain").desc(), F.col("name")], k)
     return ranked.select("rank", "name", "max_gain")
 
 
 def top_correlated_pairs(complete: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` most positively correlated ticker pairs, ranked from 1."""
     order = [F.col("r").desc(), F.col("name_a"), F.col("name_b")]
     return top_k(pairwise_correlation(complete), order, k).select("rank", "name_a", "name_b", "r")
 
