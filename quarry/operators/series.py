@@ -1,8 +1,10 @@
 """Daily series: one value per key and day, a shared calendar, pair alignment
 and pairwise Pearson correlation.
 
-Series stay in long form ``(key, date, value)``; nothing is gathered into
-per-key arrays, so a key with most of the rows is still split by day.
+Series stay in long form ``(key, date, value)`` and are joined by day, so a
+key with most of the rows is still split over many tasks. The one place
+series become matrices is ``pair_correlation_blocked``, inside a group that
+holds two blocks of at most a few hundred keys each.
 """
 
 from __future__ import annotations
@@ -47,7 +49,7 @@ def daily_returns(daily: DataFrame, key: str, date: str, value: str, out: str =
     )
     joined = daily.join(earlier, (F.col(key) == F.col("_pk")) & (F.col(date) == F.col("_pd")))
     return joined.where(F.col("_prev") != 0).select(
-        key, date, (F.col(value) / F.col("_prev") - F.lit(1)).alias(out)
+        key, date, (F.try_divide(F.col(value), F.col("_prev")) - F.lit(1)).alias(out)
     )
 
 
