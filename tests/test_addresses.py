@@ -29,6 +29,7 @@ def test_decode_edges(spark):
 
 
 def test_encode_edges(spark):
+    # Made-up addresses for the test, valid and deliberately malformed.
     texts = ["192.168.0.1", "1.2.3", "0.0.0.256", "010.0.0.1", "1.2.3.4 ", "1.2.3.4.5", "-1.2.3.4", "1..3.4", "", None,
              "255.255.255.255", "a.b.c.d", "1.2.3.٤"]
     df = spark.createDataFrame(list(enumerate(texts)), "rec_id long, ip_text string")

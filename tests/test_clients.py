@@ -23,6 +23,7 @@ def test_rejects_match_sql(spark, duck, folder):
 
 
 def test_parse_edges(spark):
+    # Made-up client lines for the test, well-formed and deliberately malformed.
     lines = ["ana F 30", "ana F 30 vip", " ana F 30", "ana  F 30", "ana F", "ana F old", "ana F 7.5", "",
              "ana\tF 30", "bo M +41", "cy f -3", "di X 2147483648", "ed M 2147483647", "fa F 30 ", "gu F 030"]
     df = spark.createDataFrame([(v,) for v in lines], "value string")

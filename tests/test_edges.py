@@ -21,7 +21,7 @@ LOAN_SCHEMA = (
 
 
 def loan(spark_rows):
-    """Loan rows from (loan_id, loan_amount, sector, country, borrower_genders, dt, posted, funded)."""
+    """Made-up loan rows for the tests, from (loan_id, loan_amount, sector, country, borrower_genders, dt, posted, funded)."""
     out = []
     for i, amount, sector, country, genders, dt_text, posted, funded in spark_rows:
         out.append((i, amount, amount, "a", sector, None, "XX", country, None, "USD", None, posted, None, funded,
@@ -145,6 +145,7 @@ INCIDENT_SCHEMA = (
 
 
 def test_district_report_edges(spark):
+    # Made-up incident rows for the test.
     rows = []
     # Monthly counts 1, 2, 3, 10 in D1; crime types b 5, a 5, c 2, d 2 and NULL 2 over the same rows.
     month_sizes = {1: 1, 2: 2, 3: 3, 4: 10}
