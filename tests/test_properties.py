@@ -7,7 +7,6 @@ import datetime as dt
 import random
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.clients import client_fields
