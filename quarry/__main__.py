@@ -1,6 +1,7 @@
 """Command line for the whole jobs.
 
     python -m quarry clean-loans  SOURCE_TABLE TARGET_TABLE [--path DIR]
+    python -m quarry loan-reports SOURCE_TABLE REGIONS_TABLE CLEAN_TABLE OUT_DIR [--path DIR]
     python -m quarry district-report INCIDENTS_CSV CODES_CSV OUT_DIR [--fan-out]
     python -m quarry price-leaderboard PRICES_CSV OUT_DIR
     python -m quarry ip-export IP_NUMBERS_PARQUET OUT_DIR
@@ -24,6 +25,12 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("source_table")
     p.add_argument("target_table")
     p.add_argument("--path")
+    p = sub.add_parser("loan-reports")
+    p.add_argument("source_table")
+    p.add_argument("regions_table")
+    p.add_argument("clean_table")
+    p.add_argument("out_dir")
+    p.add_argument("--path")
     p = sub.add_parser("district-report")
     p.add_argument("incidents_csv")
     p.add_argument("codes_csv")
@@ -49,6 +56,10 @@ def main(argv: list[str] | None = None) -> None:
         from quarry.plans.loans import build_clean_loan_table
 
         build_clean_loan_table(spark, args.source_table, args.target_table, args.path)
+    elif args.job == "loan-reports":
+        from quarry.plans.loans import loan_reports_job
+
+        loan_reports_job(spark, args.source_table, args.regions_table, args.clean_table, args.out_dir, args.path)
     elif args.job == "district-report":
         from quarry.plans.incidents import district_report_job
 

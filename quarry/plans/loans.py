@@ -272,6 +272,49 @@ def build_clean_loan_table(spark: SparkSession, source_table: str, target_table:
     return read_table(spark, target_table)
 
 
+def loan_reports(clean: DataFrame, regions: DataFrame) -> dict[str, DataFrame]:
+    """Every loan report over one clean table, by name."""
+    return {
+        "loan_profile": loan_profile(clean),
+        "loan_missing_counts": loan_missing_counts(clean),
+        "loans_by_country": loans_by_country(clean),
+        "loans_by_region": loans_by_region(clean, regions),
+        "loans_by_region_fan_out": loans_by_region_fan_out(clean, regions),
+        "borrower_gender_totals": borrower_gender_totals(clean),
+        "female_majority_countries": female_majority_countries(clean),
+        "loan_sum_by_sector": loan_sum_by_sector(clean),
+        "loan_mean_median_by_sector": loan_mean_median_by_sector(clean),
+        "loan_sum_by_region": loan_sum_by_region(clean, regions),
+        "loan_sum_by_region_fan_out": loan_sum_by_region_fan_out(clean, regions),
+        "loan_region_sector_summary": loan_region_sector_summary(clean, regions),
+        "loan_monthly_volume": loan_monthly_volume(clean),
+        "funding_delay_by_sector": funding_delay_by_sector(clean),
+        "loan_country_report": loan_country_report(clean, regions),
+        "loan_partner_report": loan_partner_report(clean),
+        "repayment_interval_mix": repayment_interval_mix(clean),
+    }
+
+
+def loan_reports_job(
+    spark: SparkSession,
+    source_table: str,
+    regions_table: str,
+    clean_table: str,
+    out_dir: str,
+    clean_path: str | None = None,
+) -> None:
+    """The whole loan job: store the clean table once, then write every report
+    as a Parquet folder under ``out_dir`` (none of which may exist yet).
+
+    The reports read the stored clean table, so the date checks run once and
+    each report scans only the columns it needs.
+    """
+    clean = build_clean_loan_table(spark, source_table, clean_table, clean_path)
+    regions = read_table(spark, regions_table)
+    for name, report in loan_reports(clean, regions).items():
+        report.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/{name}")
+
+
 # ---------------------------------------------------------------- (spark, base_dir) entry points
 
 

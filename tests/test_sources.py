@@ -95,3 +95,17 @@ def test_exported_csv_keeps_empty_strings_apart_from_null(spark, scratch):
     inc.write_district_report(df, out)
     back = read_exported_csv(spark, out, inc.REPORT_SCHEMA, header=True)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_loan_reports_job_reads_the_stored_clean_table(spark, scratch):
+    source = fresh_name("raw_loans")
+    regions = fresh_name("places")
+    spark.read.parquet(data_dir("odd") + "/loans.parquet").createOrReplaceTempView(source)
+    spark.read.parquet(data_dir("odd") + "/region_locations.parquet").createOrReplaceTempView(regions)
+    clean = fresh_name("clean_loans")
+    out = os.path.join(scratch, "reports")
+    L.loan_reports_job(spark, source, regions, clean, out, os.path.join(scratch, clean))
+    assert sorted(os.listdir(out)) == sorted(L.loan_reports(spark.table(clean), spark.table(regions)))
+    got = sorted(map(tuple, spark.read.parquet(os.path.join(out, "loans_by_country")).collect()))
+    want = sorted(map(tuple, L.loans_by_country(L.clean_loans(spark.table(source))).collect()))
+    assert got == want
