@@ -16,8 +16,12 @@ from quarry.functions.dates import leading_date, strip_whitespace
 
 
 def keep_valid_dates(df: DataFrame, col: str) -> DataFrame:
-    """Rows whose ``col`` text starts with a real yyyy-MM-dd date; columns unchanged."""
-    return df.where(leading_date(F.col(col)).isNotNull())
+    """Rows whose ``col`` text starts with a real yyyy-MM-dd date; columns unchanged.
+
+    The explicit NOT NULL test is implied by the date test but, unlike it,
+    can be pushed into the Parquet scan.
+    """
+    return df.where(F.col(col).isNotNull() & leading_date(F.col(col)).isNotNull())
 
 
 def invalid_date_rows(df: DataFrame, col: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -40,8 +44,10 @@ def _complete(df: DataFrame, cols: Sequence[str] | None) -> Column:
         ok = ok & c.isNotNull()
         if types[name] == "string":
             ok = ok & (c != "")
-    # Never NULL, so its negation selects exactly the other rows.
-    return F.coalesce(ok, F.lit(False))
+    # Never NULL (each '' test sits behind its column's NOT NULL test), so
+    # its negation selects exactly the other rows. Kept as a plain
+    # conjunction so the NOT NULL tests are pushed into the Parquet scan.
+    return ok
 
 
 def complete_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
