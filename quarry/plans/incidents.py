@@ -10,7 +10,7 @@ joined to it (not to the raw rows) as a size-checked broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -162,6 +162,16 @@ def incident_hour_profile(incidents: DataFrame) -> DataFrame:
     )
 
 
+def offense_group_share(incidents: DataFrame) -> DataFrame:
+    """Per district and year, each offence-code group's rows and its share of
+    the district's rows that year (a NULL group is its own group)."""
+    counts = with_district(incidents).groupBy("district", "year", "offense_code_group").agg(
+        F.count(F.lit(1)).alias("incidents")
+    )
+    total = F.sum("incidents").over(Window.partitionBy("district", "year"))
+    return counts.select("district", "year", "offense_code_group", "incidents", (F.col("incidents") / total).alias("share"))
+
+
 # ---------------------------------------------------------------- the district report
 
 
@@ -301,6 +311,10 @@ def incident_hour_profile_from_tables(spark, base_dir):
     return incident_hour_profile(_incidents(spark, base_dir))
 
 
+def offense_group_share_from_tables(spark, base_dir):
+    return offense_group_share(_incidents(spark, base_dir))
+
+
 def district_distinct_incidents_approx_from_tables(spark, base_dir):
     return district_distinct_incidents_approx(_incidents(spark, base_dir))
 
@@ -378,3 +392,8 @@ INCIDENT_HOUR_PROFILE_SQL = (
     f"SELECT {_D} AS district, hour, count(incident_number) AS incidents, "
     "count(*) FILTER (WHERE shooting = 'Y') AS shootings FROM incidents GROUP BY 1, 2"
 )
+
+OFFENSE_GROUP_SHARE_SQL = (
+    f"SELECT {_D} AS district, year, offense_code_group, count(*) AS incidents, "
+    f"count(*) / sum(count(*)) OVER (PARTITION BY {_D}, year) AS share FROM incidents GROUP BY 1, 2, 3"
+)

@@ -257,6 +257,14 @@ def repayment_interval_mix(clean: DataFrame) -> DataFrame:
     )
 
 
+def lender_count_by_country(clean: DataFrame) -> DataFrame:
+    """Per country: loans with a lender count, their mean and exact median number
+    of lenders, as a measure of how widely loans are funded."""
+    return mean_median_by(
+        clean, "country", "lender_count", mean="mean_lenders", median="median_lenders", count="loans_num"
+    )
+
+
 def loan_invalid_dates(raw: DataFrame) -> DataFrame:
     """The rows cleaning drops, with why: 'null', 'empty' or 'invalid'."""
     return invalid_date_rows(raw, "dt", keep=["loan_id"])
@@ -292,6 +300,7 @@ def loan_reports(clean: DataFrame, regions: DataFrame) -> dict[str, DataFrame]:
         "loan_country_report": loan_country_report(clean, regions),
         "loan_partner_report": loan_partner_report(clean),
         "repayment_interval_mix": repayment_interval_mix(clean),
+        "lender_count_by_country": lender_count_by_country(clean),
     }
 
 
@@ -413,6 +422,10 @@ def repayment_interval_mix_from_tables(spark, base_dir):
     return repayment_interval_mix(_clean(spark, base_dir))
 
 
+def lender_count_by_country_from_tables(spark, base_dir):
+    return lender_count_by_country(_clean(spark, base_dir))
+
+
 def loan_invalid_dates_from_tables(spark, base_dir):
     return loan_invalid_dates(load(spark, base_dir, "loans"))
 
@@ -570,3 +583,9 @@ REPAYMENT_INTERVAL_MIX_SQL = _WITH_CLEAN + (
     "count(*) / sum(count(*)) OVER (PARTITION BY sector, year) AS share "
     "FROM clean GROUP BY sector, 2, repayment_interval"
 )
+
+LENDER_COUNT_BY_COUNTRY_SQL = _WITH_CLEAN + (
+    "SELECT country, count(lender_count) AS loans_num, avg(lender_count) AS mean_lenders, "
+    "quantile_cont(CAST(lender_count AS DOUBLE), 0.5) AS median_lenders FROM clean "
+    "WHERE lender_count IS NOT NULL GROUP BY country"
+)
