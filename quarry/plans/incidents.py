@@ -172,6 +172,19 @@ def offense_group_share(incidents: DataFrame) -> DataFrame:
     return counts.select("district", "year", "offense_code_group", "incidents", (F.col("incidents") / total).alias("share"))
 
 
+def street_hotspots(incidents: DataFrame, n: int = 5) -> DataFrame:
+    """Per district, the ``n`` streets with the most numbered incident rows,
+    ranked from 1 (ties to the smaller street name); blank streets are skipped."""
+    counts = (
+        with_district(incidents)
+        .where(F.col("street").isNotNull() & (F.trim(F.col("street")) != ""))
+        .groupBy("district", "street")
+        .agg(F.count("incident_number").alias("incidents"))
+    )
+    ranked = top_n_per_group(counts, "district", [F.col("incidents").desc(), F.col("street")], n, rank="rank")
+    return ranked.select("district", F.col("rank").cast("int").alias("rank"), "street", "incidents")
+
+
 # ---------------------------------------------------------------- the district report
 
 
@@ -315,6 +328,10 @@ def offense_group_share_from_tables(spark, base_dir):
     return offense_group_share(_incidents(spark, base_dir))
 
 
+def street_hotspots_from_tables(spark, base_dir):
+    return street_hotspots(_incidents(spark, base_dir))
+
+
 def district_distinct_incidents_approx_from_tables(spark, base_dir):
     return district_distinct_incidents_approx(_incidents(spark, base_dir))
 
@@ -397,3 +414,10 @@ OFFENSE_GROUP_SHARE_SQL = (
     f"SELECT {_D} AS district, year, offense_code_group, count(*) AS incidents, "
     f"count(*) / sum(count(*)) OVER (PARTITION BY {_D}, year) AS share FROM incidents GROUP BY 1, 2, 3"
 )
+
+STREET_HOTSPOTS_SQL = (
+    "SELECT district, CAST(rn AS INTEGER) AS rank, street, incidents FROM ("
+    f"SELECT {_D} AS district, street, count(incident_number) AS incidents, "
+    f"row_number() OVER (PARTITION BY {_D} ORDER BY count(incident_number) DESC, street) AS rn "
+    "FROM incidents WHERE street IS NOT NULL AND trim(street) <> '' GROUP BY 1, 2) WHERE rn <= 5"
+)

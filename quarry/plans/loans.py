@@ -265,6 +265,14 @@ def lender_count_by_country(clean: DataFrame) -> DataFrame:
     )
 
 
+def loan_term_by_activity(clean: DataFrame) -> DataFrame:
+    """Per activity: loans, mean and exact median term in months, to see which
+    loan purposes run longest."""
+    return mean_median_by(
+        clean, "activity", "term_in_months", mean="mean_term", median="median_term", count="loans_num"
+    )
+
+
 def loan_invalid_dates(raw: DataFrame) -> DataFrame:
     """The rows cleaning drops, with why: 'null', 'empty' or 'invalid'."""
     return invalid_date_rows(raw, "dt", keep=["loan_id"])
@@ -301,6 +309,7 @@ def loan_reports(clean: DataFrame, regions: DataFrame) -> dict[str, DataFrame]:
         "loan_partner_report": loan_partner_report(clean),
         "repayment_interval_mix": repayment_interval_mix(clean),
         "lender_count_by_country": lender_count_by_country(clean),
+        "loan_term_by_activity": loan_term_by_activity(clean),
     }
 
 
@@ -426,6 +435,10 @@ def lender_count_by_country_from_tables(spark, base_dir):
     return lender_count_by_country(_clean(spark, base_dir))
 
 
+def loan_term_by_activity_from_tables(spark, base_dir):
+    return loan_term_by_activity(_clean(spark, base_dir))
+
+
 def loan_invalid_dates_from_tables(spark, base_dir):
     return loan_invalid_dates(load(spark, base_dir, "loans"))
 
@@ -589,3 +602,9 @@ LENDER_COUNT_BY_COUNTRY_SQL = _WITH_CLEAN + (
     "quantile_cont(CAST(lender_count AS DOUBLE), 0.5) AS median_lenders FROM clean "
     "WHERE lender_count IS NOT NULL GROUP BY country"
 )
+
+LOAN_TERM_BY_ACTIVITY_SQL = _WITH_CLEAN + (
+    "SELECT activity, count(term_in_months) AS loans_num, avg(term_in_months) AS mean_term, "
+    "quantile_cont(CAST(term_in_months AS DOUBLE), 0.5) AS median_term FROM clean "
+    "WHERE term_in_months IS NOT NULL GROUP BY activity"
+)

@@ -12,7 +12,7 @@ and hash-bucket pair (see ``align_pairs``), so a busy day is split too.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.cleaning import complete_rows, incomplete_rows
@@ -128,6 +128,26 @@ def ticker_volatility(complete: DataFrame) -> DataFrame:
     )
 
 
+def price_drawdown(complete: DataFrame) -> DataFrame:
+    """Per ticker, the largest fall from a running peak close to a later close,
+    as a fraction of the peak (days with a positive peak only), and the number
+    of trading days.
+
+    The running peak is a window per ticker over its daily closes, one row
+    per day, so a window partition is bounded by the calendar, not by the
+    number of raw rows.
+    """
+    daily = daily_max(complete, "name", "trade_date", "close")
+    peak = F.max("close").over(
+        Window.partitionBy("name").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
+    )
+    falls = daily.select("name", "close", peak.alias("_peak"))
+    return falls.groupBy("name").agg(
+        F.max(F.when(F.col("_peak") > 0, (F.col("_peak") - F.col("close")) / F.col("_peak"))).alias("max_drawdown"),
+        F.count(F.lit(1)).alias("days"),
+    )
+
+
 def top_price_range(complete: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` widest price ranges, ranked from 1."""
     ranked = top_k(price_range(complete), [F.col("price_range").desc(), F.col("name")], k)
@@ -238,6 +258,10 @@ def ticker_volatility_from_tables(spark, base_dir):
     return ticker_volatility(_complete(spark, base_dir))
 
 
+def price_drawdown_from_tables(spark, base_dir):
+    return price_drawdown(_complete(spark, base_dir))
+
+
 def top_price_range_from_tables(spark, base_dir):
     return top_price_range(_complete(spark, base_dir))
 
@@ -341,3 +365,10 @@ TICKER_VOLATILITY_SQL = _WITH_COMPLETE + (
     "stddev_pop(d.close / p.close - 1) AS return_stddev FROM daily d JOIN daily p "
     "ON d.name = p.name AND p.trade_date = d.trade_date - 1 WHERE p.close <> 0 GROUP BY d.name"
 )
+PRICE_DRAWDOWN_SQL = _WITH_COMPLETE + (
+    ", daily AS (SELECT name, trade_date, max(close) AS close FROM complete GROUP BY 1, 2), "
+    "peaks AS (SELECT name, close, max(close) OVER (PARTITION BY name ORDER BY trade_date "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak FROM daily) "
+    "SELECT name, max(CASE WHEN peak > 0 THEN (peak - close) / peak END) AS max_drawdown, count(*) AS days "
+    "FROM peaks GROUP BY name"
+)

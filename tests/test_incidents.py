@@ -23,6 +23,7 @@ CASES = [
     (I.crime_type_monthly_trend_from_tables, I.CRIME_TYPE_MONTHLY_TREND_SQL, False),
     (I.incident_hour_profile_from_tables, I.INCIDENT_HOUR_PROFILE_SQL, False),
     (I.offense_group_share_from_tables, I.OFFENSE_GROUP_SHARE_SQL, False),
+    (I.street_hotspots_from_tables, I.STREET_HOTSPOTS_SQL, False),
 ]
 
 

@@ -25,6 +25,7 @@ CASES = [
     (P.top_correlated_pairs_from_tables, P.TOP_CORRELATED_PAIRS_SQL, True),
     (P.price_leaderboard_from_tables, P.PRICE_LEADERBOARD_SQL, True),
     (P.ticker_volatility_from_tables, P.TICKER_VOLATILITY_SQL, False),
+    (P.price_drawdown_from_tables, P.PRICE_DRAWDOWN_SQL, False),
 ]
 
 
