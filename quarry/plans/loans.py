@@ -273,6 +273,15 @@ def loan_term_by_activity(clean: DataFrame) -> DataFrame:
     )
 
 
+def lender_concentration(clean: DataFrame) -> DataFrame:
+    """Per field partner (NULL is its own group): loans, and the share of them
+    funded by a single lender, to spot partners relying on few lenders."""
+    return clean.groupBy("partner_id").agg(
+        F.count(F.lit(1)).alias("loans_num"),
+        F.avg((F.col("lender_count") == 1).cast("double")).alias("single_lender_share"),
+    )
+
+
 def loan_invalid_dates(raw: DataFrame) -> DataFrame:
     """The rows cleaning drops, with why: 'null', 'empty' or 'invalid'."""
     return invalid_date_rows(raw, "dt", keep=["loan_id"])
@@ -310,6 +319,7 @@ def loan_reports(clean: DataFrame, regions: DataFrame) -> dict[str, DataFrame]:
         "repayment_interval_mix": repayment_interval_mix(clean),
         "lender_count_by_country": lender_count_by_country(clean),
         "loan_term_by_activity": loan_term_by_activity(clean),
+        "lender_concentration": lender_concentration(clean),
     }
 
 
@@ -439,6 +449,10 @@ def loan_term_by_activity_from_tables(spark, base_dir):
     return loan_term_by_activity(_clean(spark, base_dir))
 
 
+def lender_concentration_from_tables(spark, base_dir):
+    return lender_concentration(_clean(spark, base_dir))
+
+
 def loan_invalid_dates_from_tables(spark, base_dir):
     return loan_invalid_dates(load(spark, base_dir, "loans"))
 
@@ -608,3 +622,8 @@ LOAN_TERM_BY_ACTIVITY_SQL = _WITH_CLEAN + (
     "quantile_cont(CAST(term_in_months AS DOUBLE), 0.5) AS median_term FROM clean "
     "WHERE term_in_months IS NOT NULL GROUP BY activity"
 )
+
+LENDER_CONCENTRATION_SQL = _WITH_CLEAN + (
+    "SELECT partner_id, count(*) AS loans_num, avg(CAST(lender_count = 1 AS DOUBLE)) AS single_lender_share "
+    "FROM clean GROUP BY partner_id"
+)

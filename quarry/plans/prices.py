@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.cleaning import complete_rows, incomplete_rows
-from quarry.operators.joins import with_previous_day
+from quarry.operators.joins import sized_broadcast, with_previous_day
 from quarry.operators.ranking import top_k
 from quarry.operators.series import align_pairs, daily_max, daily_returns, densify_daily, pair_correlation_blocked
 from quarry.session import fresh_path
@@ -148,6 +148,26 @@ def price_drawdown(complete: DataFrame) -> DataFrame:
     )
 
 
+def ticker_beta(complete: DataFrame) -> DataFrame:
+    """Per ticker, the slope of its daily returns on the market return (the
+    mean return of all tickers that day), over days with at least two
+    returns and a market that moves.
+
+    The market series has one row per day, so the join to it is a
+    size-checked broadcast and the per-ticker moments aggregate map-side.
+    """
+    daily = daily_max(complete, "name", "trade_date", "close")
+    returns = daily_returns(daily, "name", "trade_date", "close", out="ret")
+    market = returns.groupBy("trade_date").agg(F.avg("ret").alias("_mkt"))
+    joined = returns.join(sized_broadcast(market), "trade_date")
+    stats = joined.groupBy("name").agg(
+        F.count(F.lit(1)).alias("days"), F.covar_pop("ret", "_mkt").alias("_cov"), F.var_pop("_mkt").alias("_var")
+    )
+    return stats.where((F.col("days") >= 2) & (F.col("_var") > 0)).select(
+        "name", (F.col("_cov") / F.col("_var")).alias("beta"), "days"
+    )
+
+
 def top_price_range(complete: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` widest price ranges, ranked from 1."""
     ranked = top_k(price_range(complete), [F.col("price_range").desc(), F.col("name")], k)
@@ -262,6 +282,10 @@ def price_drawdown_from_tables(spark, base_dir):
     return price_drawdown(_complete(spark, base_dir))
 
 
+def ticker_beta_from_tables(spark, base_dir):
+    return ticker_beta(_complete(spark, base_dir))
+
+
 def top_price_range_from_tables(spark, base_dir):
     return top_price_range(_complete(spark, base_dir))
 
@@ -372,3 +396,11 @@ PRICE_DRAWDOWN_SQL = _WITH_COMPLETE + (
     "SELECT name, max(CASE WHEN peak > 0 THEN (peak - close) / peak END) AS max_drawdown, count(*) AS days "
     "FROM peaks GROUP BY name"
 )
+TICKER_BETA_SQL = _WITH_COMPLETE + (
+    ", daily AS (SELECT name, trade_date, max(close) AS close FROM complete GROUP BY 1, 2), "
+    "ret AS (SELECT d.name, d.trade_date, d.close / p.close - 1 AS ret FROM daily d JOIN daily p "
+    "ON d.name = p.name AND p.trade_date = d.trade_date - 1 WHERE p.close <> 0), "
+    "mkt AS (SELECT trade_date, avg(ret) AS m FROM ret GROUP BY trade_date) "
+    "SELECT name, covar_pop(ret, m) / var_pop(m) AS beta, count(*) AS days FROM ret JOIN mkt USING (trade_date) "
+    "GROUP BY name HAVING count(*) >= 2 AND var_pop(m) > 0"
+)

@@ -33,6 +33,7 @@ CASES = [
     (L.repayment_interval_mix_from_tables, L.REPAYMENT_INTERVAL_MIX_SQL, False),
     (L.lender_count_by_country_from_tables, L.LENDER_COUNT_BY_COUNTRY_SQL, False),
     (L.loan_term_by_activity_from_tables, L.LOAN_TERM_BY_ACTIVITY_SQL, False),
+    (L.lender_concentration_from_tables, L.LENDER_CONCENTRATION_SQL, False),
 ]
 
 

@@ -26,6 +26,7 @@ CASES = [
     (P.price_leaderboard_from_tables, P.PRICE_LEADERBOARD_SQL, True),
     (P.ticker_volatility_from_tables, P.TICKER_VOLATILITY_SQL, False),
     (P.price_drawdown_from_tables, P.PRICE_DRAWDOWN_SQL, False),
+    (P.ticker_beta_from_tables, P.TICKER_BETA_SQL, False),
 ]
 
 
