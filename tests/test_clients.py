@@ -76,3 +76,24 @@ def test_stream_over_many_micro_batches_equals_batch(spark, scratch):
     assert streamed.keys() == batch.keys()
     for g, v in batch.items():
         assert streamed[g] == pytest.approx(v, rel=1e-12)
+
+
+def test_snapshots_can_go_to_a_batch_function(spark, scratch):
+    source = os.path.join(scratch, "in")
+    os.makedirs(source)
+    for i, text in enumerate(["a F 10\nb M 20\n", "c F 30\n"]):
+        with open(os.path.join(source, f"{i}.txt"), "w") as fh:
+            fh.write(text)
+    seen = []
+
+    def keep(batch, epoch):
+        seen.append((epoch, sorted(tuple(r) for r in batch.collect())))
+
+    lines = S.read_line_stream(spark, "text", source, maxFilesPerTrigger="1")
+    S.write_snapshots(
+        S.running_mean_age(lines), os.path.join(scratch, "ckpt"), "to_function", foreach_batch=keep, availableNow=True
+    ).awaitTermination()
+    # Every micro-batch hands over the whole running table; files may be taken in either order.
+    assert [epoch for epoch, _ in seen] == [0, 1]
+    assert seen[0][1] in ([("F", 10.0), ("M", 20.0)], [("F", 30.0)])
+    assert seen[1][1] == [("F", 20.0), ("M", 20.0)]
