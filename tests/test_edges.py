@@ -219,3 +219,23 @@ def test_blocked_correlation_equals_aligned_moments(spark, block_size):
     for pair, (r, n) in moments.items():
         assert blocked[pair][1] == n
         assert blocked[pair][0] == pytest.approx(r, rel=1e-9, abs=1e-12)
+
+
+def test_mean_and_median_with_a_hot_key_match_brute_force(spark):
+    import numpy as np
+
+    from quarry.operators.quantiles import mean_median_by
+
+    # A third of the rows share one key; values are spread so its histogram spans every slice.
+    df = spark.range(0, 300000, 1, 8).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 50).cast("string"))).alias("k"),
+        ((F.col("id") * 7919) % 100003 / F.lit(7.0)).alias("v"),
+    )
+    got = {r["k"]: (r["mean"], r["median"], r["n"]) for r in mean_median_by(df, "k", "v", count="n").collect()}
+    pdf = df.toPandas()
+    for key, vals in pdf.groupby("k")["v"]:
+        arr = vals.to_numpy()
+        mean, median, n = got[key]
+        assert n == len(arr)
+        assert mean == pytest.approx(arr.mean(), rel=1e-12)
+        assert median == pytest.approx(float(np.median(arr)), rel=1e-12)
