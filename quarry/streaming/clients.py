@@ -6,7 +6,10 @@ aggregate keeps one (sum, count) state row per gender in the state store;
 that state is never evicted, which suits a low-cardinality key such as
 gender. Every micro-batch emits the complete current table, and all progress
 lives in the query's own checkpoint folder, so a stopped or restarted query
-resumes without losing or recounting lines.
+resumes without losing or recounting lines. The number of state partitions
+is fixed by the checkpoint at the first start (from
+``spark.sql.shuffle.partitions``); for a key with a handful of values a small
+setting at that first start keeps each micro-batch cheap.
 """
 
 from __future__ import annotations
