@@ -2,27 +2,25 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for intermediate output: ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach. When
-    the session has none (a laptop or a unit test), a fresh local folder is
-    set so that checkpoints and stream state still have a home.
+    On a cluster this setting names storage every executor can reach. A
+    session without it uses a folder inside the SQL warehouse, which is
+    shared storage as well; a machine-local temporary folder is never used.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="quarry-checkpoints-")
-    sc.setCheckpointDir(configured)
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+            configured = f"{warehouse}/_checkpoints"
+        sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
 
 
@@ -36,12 +34,23 @@ def fresh_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df):
-    """Write ``df`` once to the checkpoint root and read it back.
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the file system remove ``path``, a folder that this run has just
+    made, when the application ends."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(location)
+
+
+def materialize(df: DataFrame, label: str = "step") -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint root and read it back.
 
     For a compact intermediate that several branches of one plan read: the
     source is scanned once instead of once per branch, and the lineage is
-    cut, so a lost executor only costs re-reading the checkpoint files.
+    cut, so a lost executor only costs re-reading files in shared storage.
+    The files are removed when the application ends.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_path(spark, label)
+    df.write.parquet(path)
+    remove_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
