@@ -56,13 +56,18 @@ class MinHash:
         draw = np.random.default_rng(seed)
         self.factors = draw.integers(0, 1 << 63, count, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
+    def per_block(self, hashes: np.ndarray, size: int) -> np.ndarray:
+        """The least value under each function (rows) in each run of ``size`` hashes."""
+        return np.minimum.reduceat(self.factors[:, None] * hashes[None, :], np.arange(0, len(hashes), size), axis=1)
+
+    def tokens(self, least: np.ndarray) -> np.ndarray:
+        """Least values as evenly spread tokens: their own top bits are nearly always 0."""
+        return mix(least)
+
     def __call__(self, hashes: np.ndarray) -> np.ndarray:
-        """A token per function for the member with the least hash; ``hashes`` must not be empty."""
-        least = np.full(len(self.factors), np.iinfo(np.uint64).max)
-        for first in range(0, len(hashes), 4096):
-            part = hashes[first : first + 4096]
-            least = np.minimum(least, (self.factors[:, None] * part[None, :]).min(axis=1))
-        return mix(least)  # the top bits of a minimum are nearly always 0
+        """A token per function for the member with the least value; ``hashes`` must not be empty."""
+        parts = [self.per_block(hashes[i : i + 4096], 4096) for i in range(0, len(hashes), 4096)]
+        return self.tokens(np.min(parts, axis=0)[:, 0])
 
 
 def sorted_groups(batches: Iterator[pa.RecordBatch], keys: int = 1) -> Iterator[pa.Table]:
