@@ -63,9 +63,12 @@ class ItemIndex:
             values = np.concatenate([t for t, _ in members])
             owners = np.repeat([i for _, i in members], hashes)
             order = np.argsort(values, kind="stable")
-            self.classes[group] = values[order], owners[order]
+            # A small table of first bits spares most windows the search.
+            known = np.zeros(1 << 20, dtype=bool)
+            known[values >> np.uint64(44)] = True
+            self.classes[group] = values[order], owners[order], known
 
-    def candidates(self, shingles: np.ndarray, size: int, values: np.ndarray, owners: np.ndarray) -> set[int]:
+    def candidates(self, shingles: np.ndarray, size: int, values: np.ndarray, owners: np.ndarray, known: np.ndarray) -> set[int]:
         """Items of one class that share a minwise hash with a window."""
         # SLICE is a multiple of every class up to its own size, so blocks never straddle a cut.
         cut = max(SLICE, size)
@@ -73,6 +76,7 @@ class ItemIndex:
         least = np.concatenate(blocks, axis=1)
         windows = np.minimum(least[:, :-1], least[:, 1:]) if least.shape[1] > 1 else least
         found = self.least.tokens(windows).ravel()
+        found = found[known[found >> np.uint64(44)]]
         first = np.searchsorted(values, found)
         hits = np.unique(found[values[np.minimum(first, len(values) - 1)] == found])
         return {int(i) for hit in hits for i in owners[np.searchsorted(values, hit) : np.searchsorted(values, hit, side="right")]}
