@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -134,14 +135,7 @@ def likely_links(sets: DataFrame, similarity: float, node_size: int) -> DataFram
     for part in small:
         ordered = part.repartition("node").sortWithinPartitions("node", "id")
         links.append(ordered.mapInArrow(compare, "a long, b long"))
-    return links[0] if len(links) == 1 else links[0].unionAll(likely_union(links[1:]))
-
-
-def likely_union(parts: list[DataFrame]) -> DataFrame:
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionAll(part)
-    return union
+    return reduce(DataFrame.unionAll, links)
 
 
 def exact_links(placed: DataFrame, width: int, similarity: float) -> DataFrame:
@@ -240,7 +234,9 @@ def near_duplicates(
     firsts = sets.select("same", F.col("id").alias("first"))
     classes = firsts.join(joined, "first", "left").select("same", F.coalesce("component", "first").alias("component_id"))
     return signed.select("id", "n", "same").join(classes, "same", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
+        F.col("id").alias(id_col),
+        F.col("n").alias("n_shingles"),
+        F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"),
     )
 
 

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.sharding import with_prefix_sums
+from quarry.llm.sharding import row_columns, with_prefix_sums
 from quarry.llm.tokens import token_pieces
 from quarry.session import materialize
 from quarry.sources.tables import load
@@ -111,13 +111,13 @@ def pack(pieces: DataFrame, order: list[str], length_col: str = "length", capaci
 
     ``order`` decides which piece takes which place among pieces of one
     length; rows equal in it may swap places. Every length must lie between
-    1 and ``capacity``. An empty table gives no rows. Columns that start with
-    an underscore are reserved. ``pieces`` is read three times, so pass a
-    stored table.
+    1 and ``capacity``. An empty table gives no rows. Columns of ``pieces``
+    that are called ``sequence_id`` or ``offset`` are replaced. ``pieces`` is
+    read twice, so pass a stored table.
     """
     step = LENGTH_STEP if capacity % LENGTH_STEP == 0 else 1
-    classed = pieces.withColumn("_class", F.ceil(F.col(length_col) / step).cast("int"))
-    counts = {row["_class"]: row["count"] for row in classed.groupBy("_class").count().collect()}
+    units = F.ceil(F.col(length_col) / step).cast("int")
+    counts = {row["size"]: row["count"] for row in pieces.groupBy(units.alias("size")).count().collect()}
     if counts and not 1 <= min(counts) <= max(counts) <= capacity // step:
         raise ValueError(f"piece lengths must lie between 1 and {capacity}")
 
@@ -129,15 +129,18 @@ def pack(pieces: DataFrame, order: list[str], length_col: str = "length", capaci
             following[size] += each * times
         sequence += times
     # A few rows per length and pattern; their number does not depend on that of the pieces.
-    spans = pieces.sparkSession.createDataFrame(places, "_size int, _from long, _to long, _each int, _sequence long")
+    spans = pieces.sparkSession.createDataFrame(places, "size int, from long, to long, each int, sequence long")
 
-    ranked = with_prefix_sums(classed, ["_class", *order], F.lit(0)).drop("before")
-    placed = ranked.join(
-        F.broadcast(spans), (F.col("_class") == F.col("_size")) & (F.col("rank") >= F.col("_from")) & (F.col("rank") < F.col("_to"))
-    ).withColumn("sequence_id", F.col("_sequence") + F.floor((F.col("rank") - F.col("_from")) / F.col("_each")))
+    ranked = with_prefix_sums(pieces, [units, *map(F.col, order)], F.col(length_col))
+    # Sizes follow each other in rank order, so the rank alone finds the span; the size makes it a hash join.
+    own = F.ceil(F.col("weight") / step) == F.col("size")
+    placed = ranked.join(F.broadcast(spans), own & (F.col("rank") >= F.col("from")) & (F.col("rank") < F.col("to")))
+    sequence = F.col("sequence") + F.floor((F.col("rank") - F.col("from")) / F.col("each"))
     earlier = Window.partitionBy("sequence_id").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.coalesce(F.sum(length_col).over(earlier), F.lit(0))
-    return placed.withColumn("offset", offset).select(*pieces.columns, "sequence_id", "offset")
+    offset = F.coalesce(F.sum("weight").over(earlier), F.lit(0))
+    return placed.withColumn("sequence_id", sequence).withColumn("offset", offset).select(
+        *row_columns(pieces, ["sequence_id", "offset"]), "sequence_id", "offset"
+    )
 
 
 def packed_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -88,17 +88,17 @@ def running_spans(gaps: Column, matches: Column) -> Column:
     return F.when(F.size(pairs) > 0, placed).otherwise(F.array().cast(f"array<{piece}>"))
 
 
-def with_matches(documents: DataFrame, text: Column, patterns: dict[str, str], needed: dict[str, str]) -> DataFrame:
-    """``documents`` with a column ``_<name>`` of spans for each pattern: its
+def with_matches(documents: DataFrame, text: str, patterns: dict[str, str], needed: dict[str, str]) -> DataFrame:
+    """``documents`` with a column of spans for each pattern: its
     leftmost non-overlapping matches in the whole text."""
     found = {}
     for name, pattern in patterns.items():
         searched = F.lit(rf"(?s)\G(.*?)({pattern})")
         for part, group in (("gaps", 1), ("matches", 2)):
-            all_of_it = F.regexp_extract_all(text, searched, F.lit(group))
-            possible = text.rlike(needed[name])
-            found[f"_{name}_{part}"] = F.when(possible, all_of_it).otherwise(F.array().cast("array<string>"))
-    spans = {f"_{name}": running_spans(F.col(f"_{name}_gaps"), F.col(f"_{name}_matches")) for name in patterns}
+            all_of_it = F.regexp_extract_all(F.col(text), searched, F.lit(group))
+            possible = F.col(text).rlike(needed[name])
+            found[f"{name}_{part}"] = F.when(possible, all_of_it).otherwise(F.array().cast("array<string>"))
+    spans = {name: running_spans(F.col(f"{name}_gaps"), F.col(f"{name}_matches")) for name in patterns}
     return documents.withColumns(found).withColumns(spans).drop(*found)
 
 
@@ -210,41 +210,46 @@ def find_personal_data(documents: DataFrame, text_col: str = "text") -> DataFram
     and start.
 
     Spans of different kinds may overlap, but a learned secret never overlaps
-    another span. A NULL or empty text has none. Columns that start with an
-    underscore are reserved.
+    another span. A NULL or empty text has none. A column of ``documents`` that
+    is called ``spans`` is replaced.
     """
     model, threshold = train_credential_model(documents.sparkSession)
-    text = F.coalesce(F.col(text_col), F.lit(""))
     views = {"token": TOKEN, "value": VALUE}
     needed = {"token": r"[A-Za-z0-9_/+-]{12}", "value": "[=:]"}
-    found = with_matches(documents, text, PATTERNS | views, NEEDED | needed)
+    rows = documents.select(F.struct(*documents.columns).alias("row"), F.coalesce(text_col, F.lit("")).alias("text"))
+    found = with_matches(rows, "text", PATTERNS | views, NEEDED | needed)
 
     def located(kind: str, spans: Column) -> Column:
         return F.transform(spans, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
 
     def valid(kind: str) -> Column:
-        return F.filter(F.col(f"_{kind}"), lambda s: is_valid(kind, s["match"]))
+        return F.filter(kind, lambda s: is_valid(kind, s["match"]))
 
-    exact = F.concat(*(located(kind, valid(kind)) for kind in PATTERNS))
     judged = F.transform(
-        F.concat("_token", "_value"),
+        F.concat(*views),
         lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.array(*features(s["match"], s["before"])).alias("values")),
     )
     scored = F.transform(
-        F.col("_judged"), lambda s: F.struct((-tree_score(model, s["values"])).alias("rank"), s["start"].alias("start"), s["end"].alias("end"))
+        "judged", lambda s: F.struct((-tree_score(model, s["values"])).alias("rank"), s["start"].alias("start"), s["end"].alias("end"))
     )
 
     def apart(s: Column, t: Column) -> Column:
         return (s["end"] <= t["start"]) | (t["end"] <= s["start"])
 
-    likely = F.filter(F.array_distinct(F.col("_scored")), lambda s: -s["rank"] >= threshold)
-    free = F.filter(F.col("_likely"), lambda s: F.forall(F.col("_exact"), lambda t: apart(s, t)))
-    best = F.filter(F.col("_free"), lambda s: F.forall(F.col("_free"), lambda t: apart(s, t) | (s <= t)))
-    secrets = located("secret", F.array_sort(best, lambda a, b: a["start"] - b["start"]))
-    steps = {"_exact": exact, "_judged": judged, "_scored": scored, "_likely": likely, "_free": free}
+    steps = {
+        "exact": F.concat(*(located(kind, valid(kind)) for kind in PATTERNS)),
+        "judged": judged,
+        "scored": scored,
+        "likely": F.filter(F.array_distinct("scored"), lambda s: -s["rank"] >= threshold),
+        "free": F.filter("likely", lambda s: F.forall("exact", lambda t: apart(s, t))),
+        # Of proposals that overlap, the likeliest stays.
+        "best": F.filter("free", lambda s: F.forall("free", lambda t: apart(s, t) | (s <= t))),
+    }
     for name, step in steps.items():
         found = found.withColumn(name, step)
-    return found.withColumn("spans", F.concat("_exact", secrets)).select(*documents.columns, "spans")
+    secrets = located("secret", F.array_sort("best", lambda a, b: a["start"] - b["start"]))
+    kept = [F.col("row")[c].alias(c) for c in documents.columns if c != "spans"]
+    return found.select(*kept, F.concat("exact", secrets).alias("spans"))
 
 
 def redact(documents: DataFrame, text_col: str = "text") -> DataFrame:
@@ -253,18 +258,17 @@ def redact(documents: DataFrame, text_col: str = "text") -> DataFrame:
     any stay as they are, NULL included."""
 
     def replace(state: Column, span: Column) -> Column:
-        kept = F.substring(F.col(text_col), state["at"] + 1, span["start"] - state["at"])
+        kept = F.substring("text", state["at"] + 1, span["start"] - state["at"])
         mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
         out = F.when(span["start"] >= state["at"], F.concat(state["out"], kept, mark)).otherwise(state["out"])
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), out.alias("out"))
 
     ordered = F.array_sort("spans", lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(b["end"] - a["end"]))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate(
-        ordered, start, replace, lambda s: F.concat(s["out"], F.substring(F.col(text_col), s["at"] + 1, F.length(text_col)))
-    )
-    found = find_personal_data(documents, text_col)
-    return found.withColumn(text_col, F.when(F.size("spans") > 0, clean).otherwise(F.col(text_col))).select(*documents.columns)
+    clean = F.aggregate(ordered, start, replace, lambda s: F.concat(s["out"], F.substring("text", s["at"] + 1, F.length("text"))))
+    rows = documents.select(F.struct(*documents.columns).alias("row"), F.col(text_col).alias("text"))
+    found = find_personal_data(rows, "text").withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(F.col("text")))
+    return found.select(*(F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in documents.columns))
 
 
 def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,61 +23,61 @@ SHARDS = 40
 ROW_OVERHEAD = 16
 
 
-def with_prefix_sums(df: DataFrame, order: Sequence[str], weight: Column) -> DataFrame:
-    """``df`` with ``rank`` (rows before this one) and ``before`` (their total
-    weight) in the global order of ``order``.
+def with_prefix_sums(df: DataFrame, order: Sequence[Column], weight: Column) -> DataFrame:
+    """``row`` (all columns of ``df``, as a struct), ``rank`` (rows before this
+    one), ``weight`` and ``before`` (the total weight of those rows) in the
+    global order of ``order``.
 
     Rows that are equal in ``order`` are placed by a hash of the whole row
     and, if that is equal too, in any order. The hash also lets the exchange
     split a key that holds most of the rows. NULL weights count as 0; NULL
-    keys come first. Columns named ``_slice``, ``_tie`` or ``_weight`` are
-    reserved.
+    keys come first.
     """
-    placed = df.withColumns({"_weight": F.coalesce(weight.cast("long"), F.lit(0)), "_tie": F.xxhash64(*df.columns)})
-    keys = [*order, "_tie"]
-    slices = materialize(placed.repartitionByRange(*keys).withColumn("_slice", F.spark_partition_id()), "prefix")
-    totals = slices.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"), F.sum("_weight").alias("_w"))
+    row = F.struct(*df.columns)
+    placed = df.select(
+        row.alias("row"),
+        F.struct(*(c.alias(f"k{i}") for i, c in enumerate(order)), F.xxhash64(row).alias("tie")).alias("place"),
+        F.coalesce(weight.cast("long"), F.lit(0)).alias("weight"),
+    )
+    slices = materialize(placed.repartitionByRange("place").withColumn("slice", F.spark_partition_id()), "prefix")
+    totals = slices.groupBy("slice").agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("w"))
     # One row per partition of the exchange: the only part that is added up in one task.
-    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_slice",
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n0"),
-        F.coalesce(F.sum("_w").over(earlier), F.lit(0)).alias("_w0"),
+        "slice", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n"), F.coalesce(F.sum("w").over(earlier), F.lit(0)).alias("w")
     )
-    inside = Window.partitionBy("_slice").orderBy(*keys)
+    inside = Window.partitionBy("slice").orderBy("place")
     running = inside.rowsBetween(Window.unboundedPreceding, 0)
     return (
-        slices.withColumns({"_i": F.row_number().over(inside), "_sum": F.sum("_weight").over(running)})
-        .join(F.broadcast(offsets), "_slice")
-        .withColumns({"rank": F.col("_n0") + F.col("_i") - 1, "before": F.col("_w0") + F.col("_sum") - F.col("_weight")})
-        .select(*df.columns, "rank", "before")
+        slices.withColumns({"i": F.row_number().over(inside), "sum": F.sum("weight").over(running)})
+        .join(F.broadcast(offsets), "slice")
+        .select("row", (F.col("n") + F.col("i") - 1).alias("rank"), "weight", (F.col("w") + F.col("sum") - F.col("weight")).alias("before"))
     )
 
 
+def row_columns(df: DataFrame, replaced: Sequence[str]) -> list[Column]:
+    """The columns of ``df`` out of its ``row`` struct, but for those that a result replaces."""
+    return [F.col("row")[c].alias(c) for c in df.columns if c not in replaced]
+
+
 def balanced_shards(df: DataFrame, order: Sequence[str], size: Column, shards: int = SHARDS) -> DataFrame:
     """``df`` with ``shard`` (0 to ``shards - 1``) and ``slot``, its gapless
     position in the shard, both following ``order``.
 
     A row belongs to the shard in which its middle byte falls, so shard sizes
     differ from the mean by less than one row. An empty table gives no rows;
-    if all sizes are 0, every row is in shard 0. Columns ``rank``, ``before``,
-    ``shard`` and ``slot`` of the input would clash and are refused.
+    if all sizes are 0, every row is in shard 0. Columns of ``df`` that are
+    called ``shard`` or ``slot`` are replaced.
     """
-    clash = {"rank", "before", "shard", "slot", "_size"} & set(df.columns)
-    if clash:
-        raise ValueError(f"rename these columns first: {sorted(clash)}")
-    placed = materialize(with_prefix_sums(df.withColumn("_size", size.cast("long")), order, F.col("_size")), "placed")
-    total = placed.agg(F.coalesce(F.sum("_size"), F.lit(0)).alias("_total"))
-    middle = F.col("before") * 2 + F.coalesce(F.col("_size"), F.lit(0))
-    cut = (middle.cast("decimal(38,0)") * shards / (F.col("_total").cast("decimal(38,0)") * 2)).cast("int")
-    shard = F.when(F.col("_total") > 0, F.least(cut, F.lit(shards - 1))).otherwise(0)
+    placed = materialize(with_prefix_sums(df, [F.col(c) for c in order], size), "placed")
+    total = placed.agg(F.coalesce(F.sum("weight"), F.lit(0)).alias("total"))
+    middle = (F.col("before") * 2 + F.col("weight")).cast("decimal(38,0)")
+    cut = (middle * shards / (F.col("total").cast("decimal(38,0)") * 2)).cast("int")
+    shard = F.when(F.col("total") > 0, F.least(cut, F.lit(shards - 1))).otherwise(0)
     cuts = placed.join(F.broadcast(total)).withColumn("shard", shard)
-    first = cuts.groupBy("shard").agg(F.min("rank").alias("_first"))
-    return (
-        cuts.join(F.broadcast(first), "shard")
-        .withColumn("slot", F.col("rank") - F.col("_first"))
-        .select(*df.columns, "shard", "slot")
-    )
+    first = cuts.groupBy("shard").agg(F.min("rank").alias("first"))
+    slot = F.col("rank") - F.col("first")
+    return cuts.join(F.broadcast(first), "shard").select(*row_columns(df, ["shard", "slot"]), "shard", slot.alias("slot"))
 
 
 def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,11 +22,11 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.shingles import word_hashes
 from quarry.session import materialize
 from quarry.sources.tables import load
 
@@ -69,29 +69,27 @@ def telling_terms(examples: DataFrame, text_col: str = "text", label_col: str =
     hash. Empty if no class has examples.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(terms: list[str], wordings: list[int | None], counts: list[int]) -> pa.RecordBatch:
+            columns = [pa.array(terms, pa.string()), pa.array(wordings, pa.int64()), pa.array(counts, pa.int64())]
+            return pa.RecordBatch.from_arrays(columns, names=["term", "wording", "clean"])
+
         clean: Counter = Counter()
         for batch in batches:
-            rows = []
-            for text, toxic in zip(batch[0], batch[1]):
-                terms = text_terms(text)
+            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                terms = list(text_terms(text))
                 if toxic and terms:
-                    wording = int(pd.util.hash_array(np.array(list(terms), dtype=object), categorize=False).min() >> np.uint64(1))
-                    rows += [(term, wording, 0) for term in terms]
+                    yield rows(terms, [int(word_hashes([t.encode() for t in terms]).min() >> np.uint64(1))] * len(terms), [0] * len(terms))
                 elif not toxic:
-                    clean.update(terms.keys())
-            yield pd.DataFrame(rows, columns=["term", "wording", "clean"])
-        yield pd.DataFrame({"term": list(clean), "wording": None, "clean": list(clean.values())}).astype({"wording": "Int64"})
-
-    def from_pandas(batches):
-        return count((b[text_col], b[label_col]) for b in batches)
+                    clean.update(terms)
+        yield rows(list(clean), [None] * len(clean), list(clean.values()))
 
     labelled = examples.select(text_col, label_col)
     sizes = {row[label_col]: row["count"] for row in labelled.groupBy(label_col).count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     odds = F.log((F.col("toxic") + 0.5) / (toxic + 1.0)) - F.log((F.col("clean") + 0.5) / (clean + 1.0))
     found = (
-        labelled.mapInPandas(from_pandas, "term string, wording long, clean long")
+        labelled.mapInArrow(count, "term string, wording long, clean long")
         .groupBy("term")
         .agg(F.count_distinct("wording").alias("toxic"), F.sum("clean").alias("clean"))
         .where(F.col("toxic") >= max(MIN_TOXIC, MIN_TOXIC_SHARE * toxic))

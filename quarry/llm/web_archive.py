@@ -49,13 +49,13 @@ def with_revisits(pages: DataFrame, min_bytes: int = REVISIT_BYTES) -> DataFrame
     return digested.join(repeated, "payload_digest", "left").select(*digested.columns, later.alias("refers_to"))
 
 
-def record(record_id: int, uri: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
-    """One uncompressed WARC record."""
+def record(record_id: int | None, uri: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+    """One uncompressed WARC record; without an id it is named after its content."""
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = head if refers_to is not None else head + payload
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": RECORD_ID.format(record_id),
+        "WARC-Record-ID": f"<{uuid.uuid5(uuid.NAMESPACE_URL, digest).urn}>" if record_id is None else RECORD_ID.format(record_id),
         "WARC-Date": date,
         # Characters that could end the line are written as per cent codes.
         "WARC-Target-URI": None if uri is None else quote(uri, safe="!#$%&'()*+,/:;=?@[]~"),
@@ -75,8 +75,9 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     ``folder``, a new folder in shared storage; returns ``path`` and ``records``
     of each archive.
 
-    ``date`` is the capture time for the records. NULL payloads are empty;
-    records without an id are refused. An empty table writes nothing.
+    ``date`` is the capture time for the records. NULL payloads are empty, and
+    records without an id are read back without one. An empty table writes
+    nothing.
     """
     rows = with_revisits(pages.withColumn("payload", F.coalesce(F.col("payload"), F.lit(b""))))
 
@@ -93,8 +94,6 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
 
         for batch in batches:
             for row in batch.to_pylist():
-                if row["record_id"] is None:
-                    raise ValueError("a record needs an id")
                 if stream is None:
                     name, written, records = f"pages-{attempt:08d}-{number:05d}.warc.gz", 0, 0
                     stream, number = store.open_output_stream(f"{base}/{name}", compression=None), number + 1
@@ -141,12 +140,13 @@ def parse_record(content: bytes) -> dict:
     http, _, payload = block.partition(b"\r\n\r\n")
     size = int(http.rsplit(b"Content-Length: ", 1)[1])
     digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
-    revisit = fields["WARC-Type"] == "revisit"
+    revisit, prefix = fields["WARC-Type"] == "revisit", RECORD_ID.partition("{")[0]
     if not revisit and (len(payload) != size or hashlib.sha256(payload).hexdigest() != digest):
         raise ValueError(f"damaged payload in {fields['WARC-Record-ID']}")
 
     def number(name: str) -> int | None:
-        return int(fields[name].split(":")[-1].rstrip(">")) if name in fields else None
+        value = fields.get(name, "")
+        return int(value[len(prefix) : -1]) if value.startswith(prefix) else None
 
     return {
         "record_id": number("WARC-Record-ID"),
