@@ -78,12 +78,10 @@ def main(argv: list[str] | None = None) -> None:
         lines = read_line_stream(spark, args.format, args.lines_dir)
         write_snapshots(running_mean_age(lines), args.checkpoint_dir, "running_age", sink="console").awaitTermination()
     elif args.job == "classification-study":
-        from quarry.plans.classification import classification_study, write_study_reports
+        from quarry.plans.classification import classification_study, save_study
 
         study = classification_study(spark, spark.read.parquet(args.exams))
-        write_study_reports(study, args.out_dir)
-        for name, model in study.models.items():
-            model.write().save(f"{args.out_dir.rstrip('/')}/models/{name}")
+        save_study(study, args.out_dir)
 
 
 if __name__ == "__main__":

@@ -1,4 +1,4 @@
-"""Joins: size-checked broadcast lookups, deduplicated dimension pairs, and
+"""Joins: lookups, deduplicated dimension pairs, and
 the calendar-day self-join of a daily series."""
 
 from __future__ import annotations
@@ -6,32 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is ever shipped whole to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
 
+def lookup_join(facts: DataFrame, dim: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Inner join of a large fact table to a lookup; unmatched facts drop.
 
-def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``dim`` marked for broadcast when it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even on
-    a large table. Beyond the limit the join is left to Spark, which then
-    shuffles both sides (and AQE may still broadcast at run time).
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
-def lookup_join(
-    facts: DataFrame, dim: DataFrame, left_key: str, right_key: str, max_rows: int = BROADCAST_ROW_LIMIT
-) -> DataFrame:
-    """Inner join of a large fact table to a small lookup; unmatched facts drop.
-
-    The fact side is never shuffled when the lookup fits the broadcast limit.
+    Spark broadcasts the lookup if its size in bytes allows, and otherwise
+    shuffles both sides.
     """
-    small = sized_broadcast(dim, max_rows)
-    cond = facts[left_key] == small[right_key]
-    return facts.join(small, cond, "inner")
+    return facts.join(dim, facts[left_key] == dim[right_key], "inner")
 
 
 def distinct_pairs(df: DataFrame, a: str, b: str) -> DataFrame:

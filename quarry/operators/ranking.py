@@ -8,11 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sort_desc(df: DataFrame, score: str, tie_break: Sequence[str | Column]) -> DataFrame:
-    """Sort by ``score`` descending, then the tie-break columns ascending."""
-    return df.orderBy(F.col(score).desc(), *tie_break)
-
-
 def top_k(
     df: DataFrame, order: Sequence[Column], k: int, rank: str = "rank"
 ) -> DataFrame:

@@ -124,6 +124,8 @@ def pair_correlation(
 
 # Keys per block for blocked pair statistics (see pair_correlation_blocked).
 PAIR_BLOCK_SIZE = 256
+# Blocks that even a few keys are spread over, so that several tasks share the work.
+MIN_PAIR_BLOCKS = 6
 
 
 def _block_pair_statistics(key: str, date: str, value: str, min_days: int):
@@ -134,9 +136,10 @@ def _block_pair_statistics(key: str, date: str, value: str, min_days: int):
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         ga, gb = int(pdf["_ga"].iloc[0]), int(pdf["_gb"].iloc[0])
-        wide = pdf.pivot_table(index=date, columns=key, values=value, aggfunc="max")
         names_a = sorted(pdf.loc[pdf["_blk"] == ga, key].unique())
         names_b = sorted(pdf.loc[pdf["_blk"] == gb, key].unique())
+        # A NaN counts as a day without a value; a key may have nothing else.
+        wide = pdf.pivot_table(index=date, columns=key, values=value, aggfunc="max").reindex(columns=sorted({*names_a, *names_b}))
         xa = wide[names_a].to_numpy(dtype=float)
         xb = wide[names_b].to_numpy(dtype=float)
         ma, mb = ~np.isnan(xa), ~np.isnan(xb)
@@ -201,7 +204,7 @@ def pair_correlation_blocked(
     import math
 
     keys = daily.select(key).distinct().count()
-    blocks = max(1, math.ceil(keys / block_size))
+    blocks = max(1, min(keys, MIN_PAIR_BLOCKS), math.ceil(keys / block_size))
     blk = F.pmod(F.xxhash64(F.col(key)), F.lit(blocks))
     routed = (
         daily.select(F.col(key), F.col(date), F.col(value).cast("double").alias(value), blk.alias("_blk"))

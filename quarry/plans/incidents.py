@@ -17,8 +17,7 @@ from pyspark.sql import types as T
 from quarry.functions.text import category_prefix
 from quarry.operators.aggregates import group_centroid
 from quarry.operators.cleaning import fill_missing
-from quarry.operators.joins import lookup_join, sized_broadcast
-from quarry.operators.quantiles import exact_median_by
+from quarry.operators.joins import lookup_join
 from quarry.operators.ranking import ordered_list, top_n_per_group
 from quarry.session import fresh_path, materialize
 from quarry.sources.sinks import write_csv
@@ -84,7 +83,9 @@ def median_monthly_count(incidents: DataFrame) -> DataFrame:
 
 
 def _lower_median_of_months(monthly: DataFrame) -> DataFrame:
-    return exact_median_by(monthly, "district", "number_of_incidents", out="crimes_monthly", lower=True)
+    # A district has one count per month, so one aggregate holds them all.
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY number_of_incidents)")
+    return monthly.groupBy("district").agg(median.cast("long").alias("crimes_monthly"))
 
 
 def crime_type_frequency(incidents: DataFrame, codes: DataFrame, fan_out: bool = False) -> DataFrame:
@@ -218,7 +219,7 @@ def district_report(incidents: DataFrame, codes: DataFrame, top_n: int = 3, fan_
     )
     monthly = summary.groupBy("district", "year", "month").agg(F.sum("_n").alias("number_of_incidents"))
     medians = _lower_median_of_months(monthly)
-    per_type = summary.join(sized_broadcast(_code_types(codes, fan_out)), F.col("offense_code") == F.col("code"))
+    per_type = summary.join(_code_types(codes, fan_out), F.col("offense_code") == F.col("code"))
     frequency = per_type.groupBy("district", "crime_type").agg(F.sum("_n").alias("crime_type_frequency"))
     ranked = top_crime_types(frequency, n=top_n)
     return (
@@ -246,12 +247,20 @@ def write_district_report(report: DataFrame, out_path: str) -> None:
     write_csv(report, out_path, header=True, order_by=["district"], single_file=True)
 
 
+# Columns of an incident CSV file, in file order.
+INCIDENT_SCHEMA = (
+    "incident_number STRING, offense_code INT, offense_code_group STRING, district STRING, reporting_area STRING, "
+    "shooting STRING, occurred_on_date TIMESTAMP_NTZ, year INT, month INT, day_of_week STRING, hour INT, ucr_part STRING, "
+    "street STRING, lat DOUBLE, long DOUBLE"
+)
+
+
 def district_report_job(
     spark: SparkSession, incidents_csv: str, codes_csv: str, out_path: str, fan_out: bool = False
 ) -> None:
     """Read the incident and code CSV files (with headers) and export the report."""
-    incidents = read_csv(spark, incidents_csv)
-    codes = read_csv(spark, codes_csv)
+    incidents = read_csv(spark, incidents_csv, INCIDENT_SCHEMA)
+    codes = read_csv(spark, codes_csv, "code INT, name STRING")
     write_district_report(district_report(incidents, codes, fan_out=fan_out), out_path)
 
 

@@ -16,7 +16,7 @@ from quarry.functions.dates import date_epoch_seconds, leading_date, offset_time
 from quarry.functions.text import count_list_entries
 from quarry.operators.aggregates import count_by, missing_counts, sum_by, table_profile
 from quarry.operators.cleaning import invalid_date_rows, keep_valid_dates
-from quarry.operators.joins import distinct_pairs, sized_broadcast
+from quarry.operators.joins import distinct_pairs
 from quarry.operators.quantiles import approx_median_by, mean_median_by
 from quarry.session import fresh_name, fresh_path
 from quarry.sources.sinks import save_table
@@ -62,7 +62,7 @@ def _by_country_then_region(per_country: DataFrame, regions: DataFrame, fan_out:
         )
     else:
         places = _region_pairs(regions).withColumn("_w", F.lit(1).cast("long"))
-    return per_country.join(sized_broadcast(places), "country")
+    return per_country.join(places, "country")
 
 
 # ---------------------------------------------------------------- reports over the clean loans
@@ -220,7 +220,7 @@ def loan_country_report(clean: DataFrame, regions: DataFrame) -> DataFrame:
         .groupBy("country")
         .agg(F.array_sort(F.collect_set("world_region")).alias("world_regions"))
     )
-    return per_country.join(sized_broadcast(region_lists), "country", "left").select(
+    return per_country.join(region_lists, "country", "left").select(
         "country",
         "loans_num",
         "loan_sum",

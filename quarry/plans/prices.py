@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.cleaning import complete_rows, incomplete_rows
-from quarry.operators.joins import sized_broadcast, with_previous_day
+from quarry.operators.joins import with_previous_day
 from quarry.operators.ranking import top_k
 from quarry.operators.series import align_pairs, daily_max, daily_returns, densify_daily, pair_correlation_blocked
 from quarry.session import fresh_path
@@ -159,7 +159,7 @@ def ticker_beta(complete: DataFrame) -> DataFrame:
     daily = daily_max(complete, "name", "trade_date", "close")
     returns = daily_returns(daily, "name", "trade_date", "close", out="ret")
     market = returns.groupBy("trade_date").agg(F.avg("ret").alias("_mkt"))
-    joined = returns.join(sized_broadcast(market), "trade_date")
+    joined = returns.join(market, "trade_date")
     stats = joined.groupBy("name").agg(
         F.count(F.lit(1)).alias("days"), F.covar_pop("ret", "_mkt").alias("_cov"), F.var_pop("_mkt").alias("_var")
     )

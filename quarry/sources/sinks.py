@@ -21,14 +21,11 @@ def save_table(df: DataFrame, name: str, path: str | None = None) -> None:
 
 
 def _one_sorted_file(df: DataFrame, order_by: Sequence[str | Column] | None, single_file: bool) -> DataFrame:
-    # A single output file means a single writer task. Everything before it
-    # stays parallel: the global sort's range shuffle (or a plain shuffle into
-    # one partition) sits between the upstream stages and that task, and
-    # coalescing sorted range partitions keeps their order.
+    # A single output file means a single writer task, which also sorts.
+    # Everything before its shuffle stays parallel.
     if single_file:
-        if order_by:
-            return df.orderBy(*order_by).coalesce(1)
-        return df.repartition(1)
+        one = df.repartition(1)
+        return one.sortWithinPartitions(*order_by) if order_by else one
     if order_by:
         return df.orderBy(*order_by)
     return df
@@ -41,9 +38,13 @@ def write_csv(
     order_by: Sequence[str | Column] | None = None,
     single_file: bool = False,
 ) -> None:
-    """Export CSV, optionally sorted and as one part file. Fails if ``path`` exists."""
+    """Export CSV, optionally sorted and as one part file. Fails if ``path`` exists.
+
+    Blanks around values are kept.
+    """
     out = _one_sorted_file(df, order_by, single_file)
-    out.write.mode("errorifexists").option("header", header).csv(path)
+    blanks = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    out.write.mode("errorifexists").options(header=header, **blanks).csv(path)
 
 
 def write_csv_headerless(df: DataFrame, path: str, single_file: bool = True) -> None:

@@ -14,13 +14,15 @@ setting at that first start keeps each micro-batch cheap.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.plans.clients import mean_age_by_gender, parse_client_lines
-from quarry.session import fresh_path
+from quarry.session import checkpoint_root
 
 LINE_SCHEMA = "value STRING"
 
@@ -71,12 +73,36 @@ def write_snapshots(
     return writer.start()
 
 
-def running_gender_age_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+def latest_snapshot(spark: SparkSession, lines: DataFrame, state_dir: str) -> DataFrame:
+    """Take in all lines that have arrived and return the running table.
+
+    ``state_dir`` keeps the progress, the running sums and a stored snapshot
+    per micro-batch. A later call with the same folder goes on from there and,
+    if nothing new has arrived, returns the same table again.
+    """
+    snapshots = f"{state_dir}/snapshots"
+
+    def store(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{snapshots}/epoch={epoch}")
+
+    result = running_mean_age(lines)
+    write_snapshots(result, f"{state_dir}/checkpoint", "running_gender_age", foreach_batch=store, availableNow=True).awaitTermination()
+    folder = spark._jvm.org.apache.hadoop.fs.Path(snapshots)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], result.schema)
+    stored = spark.read.parquet(snapshots)
+    last = stored.agg(F.max("epoch").alias("epoch"))
+    return stored.join(F.broadcast(last), "epoch").select(*result.columns)
+
+
+def running_gender_age_from_tables(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream the stored client lines through the job until all are consumed
-    and return the final running table."""
-    root = fresh_path(spark, "running-gender-age")
-    name = "running_gender_age_" + root.rsplit("-", 1)[-1]
-    lines = read_line_stream(spark, "parquet", base_dir, pathGlobFilter="client_lines.parquet")
-    query = write_snapshots(running_mean_age(lines), f"{root}/checkpoint", name, availableNow=True)
-    query.awaitTermination()
-    return spark.table(name)
+    and return the final running table.
+
+    Name a ``state_dir`` in shared storage to resume in a later session; by
+    default the state lives as long as the session's checkpoint folder.
+    """
+    state_dir = state_dir or f"{checkpoint_root(spark)}/running-gender-age-{zlib.crc32(base_dir.encode()):08x}"
+    # A pattern that only the table itself matches, whether it is a file or a folder of files.
+    lines = read_line_stream(spark, "parquet", f"{base_dir.rstrip('/')}/client_lines.parque[t]")
+    return latest_snapshot(spark, lines, state_dir)
