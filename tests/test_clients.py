@@ -97,3 +97,19 @@ def test_snapshots_can_go_to_a_batch_function(spark, scratch):
     assert [epoch for epoch, _ in seen] == [0, 1]
     assert seen[0][1] in ([("F", 10.0), ("M", 20.0)], [("F", 30.0)])
     assert seen[1][1] == [("F", 20.0), ("M", 20.0)]
+
+
+def test_a_table_of_several_files_is_read_whole_and_resumed(spark, scratch):
+    table = spark.read.parquet(data_dir("sf0.01") + "/client_lines.parquet")
+    folder = os.path.join(scratch, "client_lines.parquet")
+    table.repartition(3).write.parquet(folder)
+    batch = {r["gender"]: r["avg_age"] for r in C.mean_age_by_gender(C.parse_client_lines(table)).collect()}
+
+    def run():
+        found = S.running_gender_age_from_tables(spark, scratch, state_dir=os.path.join(scratch, "state"))
+        return {r["gender"]: r["avg_age"] for r in found.collect()}
+
+    assert run() == pytest.approx(batch)
+    assert run() == pytest.approx(batch)  # a restart without new lines
+    spark.createDataFrame([("new Q 41",)], "value string").write.mode("append").parquet(folder)  # a made-up line
+    assert run() == pytest.approx(batch | {"Q": 41.0})

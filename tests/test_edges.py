@@ -239,3 +239,21 @@ def test_mean_and_median_with_a_hot_key_match_brute_force(spark):
         assert n == len(arr)
         assert mean == pytest.approx(arr.mean(), rel=1e-12)
         assert median == pytest.approx(float(np.median(arr)), rel=1e-12)
+
+
+def test_exports_keep_blanks_around_values(spark, scratch):
+    from quarry.sources.sinks import write_csv
+    from quarry.sources.tables import read_exported_csv
+
+    rows = [(" A1 ", "THEFT "), ("A1", "THEFT")]
+    write_csv(spark.createDataFrame(rows, "district string, kind string"), scratch + "/out", order_by=["district"], single_file=True)
+    back = read_exported_csv(spark, scratch + "/out", "district string, kind string", header=True)
+    assert [tuple(r) for r in back.collect()] == sorted(rows)
+
+
+def test_a_key_without_any_number_has_no_correlation(spark):
+    from quarry.operators.series import pair_correlation_blocked
+
+    rows = [(k, d, float("nan") if k == "N" else d * (1.0 if k == "A" else -2.0)) for k in "ABN" for d in range(5)]
+    found = pair_correlation_blocked(spark.createDataFrame(rows, "k string, d int, v double"), "k", "d", "v").collect()
+    assert [(r["name_a"], r["name_b"], round(r["r"], 9), r["days"]) for r in found] == [("A", "B", -1.0, 5)]
