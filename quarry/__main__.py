@@ -1,12 +1,14 @@
 """Command line for the whole jobs.
 
     python -m quarry clean-loans  SOURCE_TABLE TARGET_TABLE [--path DIR]
+    python -m quarry current-loans SOURCE_TABLE TARGET_TABLE [--path DIR]
     python -m quarry loan-reports SOURCE_TABLE REGIONS_TABLE CLEAN_TABLE OUT_DIR [--path DIR]
     python -m quarry district-report INCIDENTS_CSV CODES_CSV OUT_DIR [--fan-out]
     python -m quarry price-leaderboard PRICES_CSV OUT_DIR
     python -m quarry ip-export IP_NUMBERS_PARQUET OUT_DIR
     python -m quarry running-age LINES_DIR CHECKPOINT_DIR [--format text|parquet]
     python -m quarry classification-study EXAMS_PARQUET OUT_DIR
+    python -m quarry exam-risk EXAMS_PARQUET OUT_DIR
 
 Each job writes to a target that must not exist yet.
 """
@@ -21,10 +23,11 @@ from pyspark.sql import SparkSession
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="quarry")
     sub = parser.add_subparsers(dest="job", required=True)
-    p = sub.add_parser("clean-loans")
-    p.add_argument("source_table")
-    p.add_argument("target_table")
-    p.add_argument("--path")
+    for job in ("clean-loans", "current-loans"):
+        p = sub.add_parser(job)
+        p.add_argument("source_table")
+        p.add_argument("target_table")
+        p.add_argument("--path")
     p = sub.add_parser("loan-reports")
     p.add_argument("source_table")
     p.add_argument("regions_table")
@@ -46,9 +49,10 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("lines_dir")
     p.add_argument("checkpoint_dir")
     p.add_argument("--format", default="text")
-    p = sub.add_parser("classification-study")
-    p.add_argument("exams")
-    p.add_argument("out_dir")
+    for job in ("classification-study", "exam-risk"):
+        p = sub.add_parser(job)
+        p.add_argument("exams")
+        p.add_argument("out_dir")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"quarry-{args.job}").getOrCreate()
@@ -56,6 +60,10 @@ def main(argv: list[str] | None = None) -> None:
         from quarry.plans.loans import build_clean_loan_table
 
         build_clean_loan_table(spark, args.source_table, args.target_table, args.path)
+    elif args.job == "current-loans":
+        from quarry.plans.loans import build_current_loan_table
+
+        build_current_loan_table(spark, args.source_table, args.target_table, args.path)
     elif args.job == "loan-reports":
         from quarry.plans.loans import loan_reports_job
 
@@ -82,6 +90,10 @@ def main(argv: list[str] | None = None) -> None:
 
         study = classification_study(spark, spark.read.parquet(args.exams))
         save_study(study, args.out_dir)
+    elif args.job == "exam-risk":
+        from quarry.plans.classification import exam_risk_job
+
+        exam_risk_job(spark.read.parquet(args.exams), args.out_dir)
 
 
 if __name__ == "__main__":

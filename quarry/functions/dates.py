@@ -49,3 +49,11 @@ def offset_timestamp_epoch_seconds(c: Column) -> Column:
         c.rlike(OFFSET_TIMESTAMP_PATTERN),
         F.unix_seconds(F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ssXXX"))),
     )
+
+
+def local_microseconds(c: Column) -> Column:
+    """Microseconds of a zoneless timestamp's clock time since 1970, so that
+    differences follow the local clock in every session time zone."""
+    clock = F.hour(c) * F.lit(3600) + F.minute(c) * F.lit(60)
+    seconds = F.unix_date(c.cast("date")).cast("long") * F.lit(86400) + clock
+    return seconds * F.lit(1_000_000) + (F.extract(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("long")

@@ -35,21 +35,9 @@ def value_histogram(
     )
 
 
-def median_from_histogram(
-    hist: DataFrame,
-    keys: str | Sequence[str],
-    out: str = "median",
-    lower: bool = False,
-    carry: Sequence[str] = (),
-) -> DataFrame:
-    """Median per key from a ``value_histogram`` (see ``exact_median_by``).
-
-    Columns named in ``carry`` are summed per key on the way, and the key's
-    value count is returned as ``_count``, so totals and means need no
-    second pass over the data.
-    """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    carry = list(carry)
+def _ranked_histogram(hist: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """The rows of a ``value_histogram`` with the ranks ``_lo`` to ``_hi`` that
+    their values take within the key, and the key's value count ``_n``."""
     # The range-sorted histogram is read twice (running counts and per-slice
     # totals), so it is checkpointed once instead of being recomputed.
     sliced = materialize(
@@ -75,24 +63,41 @@ def median_from_histogram(
     cond = F.col("_slice") == F.col("_o_slice")
     for i, k in enumerate(keys):
         cond = cond & F.col(k).eqNullSafe(F.col(f"_o_{i}"))
-    ranked = local.join(o, cond).select(
+    return local.join(o, cond).select(
         *keys,
         "_v",
         "_c",
         *carry,
         (F.col("_off") + F.col("_run")).alias("_hi"),
         (F.col("_off") + F.col("_run") - F.col("_c") + 1).alias("_lo"),
-        # 1-based ranks of the lower and upper middle values.
-        F.floor((F.col("_n") + 1) / 2).alias("_r1"),
-        (F.floor(F.col("_n") / 2) + 1).alias("_r2"),
+        "_n",
     )
 
-    def at(rank: str):
-        return F.min(F.when((F.col("_lo") <= F.col(rank)) & (F.col(rank) <= F.col("_hi")), F.col("_v")))
 
-    middle = ranked.groupBy(*keys).agg(
-        at("_r1").alias("_m1"),
-        at("_r2").alias("_m2"),
+def _value_at(rank: Column) -> Column:
+    """Aggregate: the key's value at a 1-based rank of a ranked histogram."""
+    return F.min(F.when((F.col("_lo") <= rank) & (rank <= F.col("_hi")), F.col("_v")))
+
+
+def median_from_histogram(
+    hist: DataFrame,
+    keys: str | Sequence[str],
+    out: str = "median",
+    lower: bool = False,
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """Median per key from a ``value_histogram`` (see ``exact_median_by``).
+
+    Columns named in ``carry`` are summed per key on the way, and the key's
+    value count is returned as ``_count``, so totals and means need no
+    second pass over the data.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    carry = list(carry)
+    middle = _ranked_histogram(hist, keys, carry).groupBy(*keys).agg(
+        # The lower and upper middle values.
+        _value_at(F.floor((F.col("_n") + 1) / 2)).alias("_m1"),
+        _value_at(F.floor(F.col("_n") / 2) + 1).alias("_m2"),
         F.sum("_c").alias("_count"),
         *[F.sum(c).alias(c) for c in carry],
     )
@@ -104,6 +109,28 @@ def median_from_histogram(
     return middle.select(*keys, (m1 + (m2 - m1) * F.lit(0.5)).alias(out), *passed)
 
 
+def quantiles_by(
+    df: DataFrame, keys: str | Sequence[str], value: str, quantiles: Mapping[str, float], count: str = "count"
+) -> DataFrame:
+    """Exact quantiles of ``value`` per key, NULLs ignored, and the value count.
+
+    ``quantiles`` names each output column with its share ``p``. Among n sorted
+    values it lies at position ``1 + (n - 1) * p``, interpolated linearly.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    parts, results = [F.sum("_c").alias(count)], []
+    for i, (name, p) in enumerate(quantiles.items()):
+        position = 1 + (F.col("_n") - 1) * F.lit(p)
+        parts += [
+            _value_at(F.floor(position)).cast("double").alias(f"_a{i}"),
+            _value_at(F.ceil(position)).cast("double").alias(f"_b{i}"),
+            F.max(position - F.floor(position)).alias(f"_f{i}"),
+        ]
+        results.append((F.col(f"_a{i}") + (F.col(f"_b{i}") - F.col(f"_a{i}")) * F.col(f"_f{i}")).alias(name))
+    found = _ranked_histogram(value_histogram(df, keys, value), keys).groupBy(*keys).agg(*parts)
+    return found.select(*keys, count, *results)
+
+
 def exact_median_by(
     df: DataFrame,
     keys: str | Sequence[str],

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions.ipv4 import ipv4_from_long, ipv4_to_long
+from quarry.functions.ipv4 import MAX_IPV4, ipv4_from_long, ipv4_to_long
 from quarry.session import fresh_path
 from quarry.sources.sinks import write_csv_headerless
 from quarry.sources.tables import load, read_exported_csv
@@ -45,6 +45,16 @@ def ip_encode(addresses: DataFrame) -> DataFrame:
     return encode_ipv4(addresses.select("rec_id", "ip_text"), "ip_text", "ip_value")
 
 
+def address_inventory(numbers: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Every valid address of either table once, with its rows in each of them."""
+    texts = ip_encode(addresses).select("ip_value", F.lit(False).alias("is_number"))
+    rows = numbers.select(F.col("ip_value").cast("long"), F.lit(True).alias("is_number")).union(texts)
+    counts = rows.where(F.col("ip_value").between(0, MAX_IPV4)).groupBy("ip_value").agg(
+        F.count_if("is_number").alias("number_rows"), F.count_if(~F.col("is_number")).alias("text_rows")
+    )
+    return decode_ipv4(counts, "ip_value", "ip").select("ip_value", "ip", "number_rows", "text_rows")
+
+
 def ip_decode_export_job(numbers: DataFrame, out_path: str) -> None:
     """Write ``rec_id, ip_value, ip`` as one CSV file without a header; fails if it exists."""
     write_csv_headerless(ip_decode_export(numbers), out_path, single_file=True)
@@ -56,6 +66,10 @@ def ip_decode_export_from_tables(spark: SparkSession, base_dir: str) -> DataFram
     return read_exported_csv(spark, out, DECODED_SCHEMA, header=False)
 
 
+def address_inventory_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return address_inventory(load(spark, base_dir, "ip_numbers"), load(spark, base_dir, "ip_addresses"))
+
+
 def ip_encode_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return ip_encode(load(spark, base_dir, "ip_addresses"))
 
@@ -81,3 +95,11 @@ IP_ENCODE_SQL = (
     )
     + " END AS ip_value FROM ip_addresses"
 )
+
+ADDRESS_INVENTORY_SQL = (
+    f"WITH numbers AS (SELECT ip_value, ip FROM ({IP_DECODE_EXPORT_SQL}) WHERE ip IS NOT NULL), "
+    f"texts AS (SELECT ip_value FROM ({IP_ENCODE_SQL}) WHERE ip_value IS NOT NULL), "
+    "found AS (SELECT ip_value, 1 AS number_row, 0 AS text_row FROM numbers UNION ALL SELECT ip_value, 0, 1 FROM texts) "
+    "SELECT ip_value, concat_ws('.', (ip_value >> 24) & 255, (ip_value >> 16) & 255, (ip_value >> 8) & 255, ip_value & 255) AS ip, "
+    "CAST(sum(number_row) AS BIGINT) AS number_rows, CAST(sum(text_row) AS BIGINT) AS text_rows FROM found GROUP BY ip_value"
+)

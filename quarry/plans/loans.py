@@ -282,6 +282,33 @@ def lender_concentration(clean: DataFrame) -> DataFrame:
     )
 
 
+def lending_by_place(clean: DataFrame, regions: DataFrame) -> DataFrame:
+    """Every place (country and region) of either table: whether it is listed, its
+    mean poverty index, and its loans and their sum; the poorest places first."""
+    place = ["country", "region"]
+    listed = regions.dropna(subset=place).groupBy(*place).agg(F.lit(True).alias("listed"), F.avg("mpi").alias("mpi"))
+    lent = clean.dropna(subset=place).groupBy(*place).agg(F.count(F.lit(1)).alias("loans_num"), F.sum("loan_amount").alias("loan_sum"))
+    return (
+        listed.join(lent, place, "full")
+        .select(
+            *place,
+            F.coalesce("listed", F.lit(False)).alias("listed"),
+            "mpi",
+            F.coalesce("loans_num", F.lit(0).cast("long")).alias("loans_num"),
+            F.coalesce("loan_sum", F.lit(0.0)).alias("loan_sum"),
+        )
+        .orderBy(F.col("mpi").desc_nulls_last(), "loans_num", *place)
+    )
+
+
+def current_loans(clean: DataFrame) -> DataFrame:
+    """One whole row per ``loan_id``: that with the highest lender count (among
+    equals the largest by the other columns, so that reruns agree)."""
+    order = ["lender_count", *[c for c in clean.columns if c != "lender_count"]]
+    newest = clean.groupBy("loan_id").agg(F.max(F.struct(*order)).alias("row"))
+    return newest.select(*[F.col("row")[c].alias(c) for c in clean.columns])
+
+
 def loan_invalid_dates(raw: DataFrame) -> DataFrame:
     """The rows cleaning drops, with why: 'null', 'empty' or 'invalid'."""
     return invalid_date_rows(raw, "dt", keep=["loan_id"])
@@ -297,6 +324,13 @@ def build_clean_loan_table(spark: SparkSession, source_table: str, target_table:
     return read_table(spark, target_table)
 
 
+def build_current_loan_table(spark: SparkSession, source_table: str, target_table: str, path: str | None = None) -> DataFrame:
+    """Read the raw loan table from the catalog and store the current row of each
+    valid loan as the new table ``target_table`` (fails if it exists)."""
+    save_table(current_loans(clean_loans(read_table(spark, source_table))), target_table, path)
+    return read_table(spark, target_table)
+
+
 def loan_reports(clean: DataFrame, regions: DataFrame) -> dict[str, DataFrame]:
     """Every loan report over one clean table, by name."""
     return {
@@ -320,6 +354,7 @@ def loan_reports(clean: DataFrame, regions: DataFrame) -> dict[str, DataFrame]:
         "lender_count_by_country": lender_count_by_country(clean),
         "loan_term_by_activity": loan_term_by_activity(clean),
         "lender_concentration": lender_concentration(clean),
+        "lending_by_place": lending_by_place(clean, regions),
     }
 
 
@@ -361,6 +396,17 @@ def loan_clean_table_from_tables(spark: SparkSession, base_dir: str) -> DataFram
     return build_clean_loan_table(spark, source, target, fresh_path(spark, target))
 
 
+def loan_current_table_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    source = fresh_name("loans_raw")
+    load(spark, base_dir, "loans").createOrReplaceTempView(source)
+    target = fresh_name("loans_current")
+    return build_current_loan_table(spark, source, target, fresh_path(spark, target))
+
+
+def lending_by_place_from_tables(spark, base_dir):
+    return lending_by_place(_clean(spark, base_dir), _regions(spark, base_dir))
+
+
 def loan_profile_from_tables(spark, base_dir):
     return loan_profile(_clean(spark, base_dir))
 
@@ -627,3 +673,11 @@ LENDER_CONCENTRATION_SQL = _WITH_CLEAN + (
     "SELECT partner_id, count(*) AS loans_num, avg(CAST(lender_count = 1 AS DOUBLE)) AS single_lender_share "
     "FROM clean GROUP BY partner_id"
 )
+
+LENDING_BY_PLACE_SQL = _WITH_CLEAN + (
+    ", listed AS (SELECT country, region, avg(mpi) AS mpi FROM region_locations WHERE country IS NOT NULL AND region IS NOT NULL GROUP BY 1, 2), "
+    "lent AS (SELECT country, region, count(*) AS n, sum(loan_amount) AS s FROM clean WHERE country IS NOT NULL AND region IS NOT NULL GROUP BY 1, 2) "
+    "SELECT coalesce(p.country, l.country) AS country, coalesce(p.region, l.region) AS region, p.country IS NOT NULL AS listed, mpi, "
+    "coalesce(n, 0) AS loans_num, coalesce(s, 0.0) AS loan_sum FROM listed p FULL JOIN lent l ON p.country = l.country AND p.region = l.region "
+    "ORDER BY mpi DESC NULLS LAST, loans_num, 1, 2"
+)

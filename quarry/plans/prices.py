@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.cleaning import complete_rows, incomplete_rows
+from quarry.operators.components import connected_components
 from quarry.operators.joins import with_previous_day
 from quarry.operators.ranking import top_k
 from quarry.operators.series import align_pairs, daily_max, daily_returns, densify_daily, pair_correlation_blocked
@@ -168,6 +169,34 @@ def ticker_beta(complete: DataFrame) -> DataFrame:
     )
 
 
+def monthly_price_bars(complete: DataFrame) -> DataFrame:
+    """Per ticker and month: first open, highest high, lowest low, last close,
+    volume and trading days. Of repeated rows of a day, the largest values count."""
+    daily = complete.groupBy("name", "trade_date").agg(
+        F.max("open").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max("close").alias("close"), F.max("volume").alias("volume"),
+    )
+    return daily.groupBy("name", F.trunc("trade_date", "month").alias("month")).agg(
+        F.min_by("open", "trade_date").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "trade_date").alias("close"),
+        F.sum("volume").alias("volume"),
+        F.count(F.lit(1)).alias("trading_days"),
+    )
+
+
+def correlated_ticker_groups(complete: DataFrame, min_r: float = 0.8) -> DataFrame:
+    """Per ticker, the group of tickers that chains of pairs correlated by at
+    least ``min_r`` connect: its smallest name and its size."""
+    pairs = pairwise_correlation(complete).where(F.col("r") >= min_r)
+    groups = connected_components(pairs.select(F.col("name_a").alias("a"), F.col("name_b").alias("b")))
+    names = complete.select("name").distinct().join(groups.withColumnRenamed("node", "name"), "name", "left")
+    grouped = names.select("name", F.coalesce("component", "name").alias("group_name"))
+    sizes = grouped.groupBy("group_name").agg(F.count(F.lit(1)).alias("group_size"))
+    return grouped.join(sizes, "group_name").select("name", "group_name", "group_size")
+
+
 def top_price_range(complete: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` widest price ranges, ranked from 1."""
     ranked = top_k(price_range(complete), [F.col("price_range").desc(), F.col("name")], k)
@@ -286,6 +315,14 @@ def ticker_beta_from_tables(spark, base_dir):
     return ticker_beta(_complete(spark, base_dir))
 
 
+def monthly_price_bars_from_tables(spark, base_dir):
+    return monthly_price_bars(_complete(spark, base_dir))
+
+
+def correlated_ticker_groups_from_tables(spark, base_dir):
+    return correlated_ticker_groups(_complete(spark, base_dir))
+
+
 def top_price_range_from_tables(spark, base_dir):
     return top_price_range(_complete(spark, base_dir))
 
@@ -404,3 +441,19 @@ TICKER_BETA_SQL = _WITH_COMPLETE + (
     "SELECT name, covar_pop(ret, m) / var_pop(m) AS beta, count(*) AS days FROM ret JOIN mkt USING (trade_date) "
     "GROUP BY name HAVING count(*) >= 2 AND var_pop(m) > 0"
 )
+
+MONTHLY_PRICE_BARS_SQL = _WITH_COMPLETE + (
+    ", daily AS (SELECT name, trade_date, max(open) AS open, max(high) AS high, min(low) AS low, max(close) AS close, "
+    "max(volume) AS volume FROM complete GROUP BY 1, 2) "
+    "SELECT name, CAST(date_trunc('month', trade_date) AS DATE) AS month, arg_min(open, trade_date) AS open, max(high) AS high, "
+    "min(low) AS low, arg_max(close, trade_date) AS close, sum(volume) AS volume, count(*) AS trading_days FROM daily GROUP BY 1, 2"
+)
+
+CORRELATED_TICKER_GROUPS_SQL = (
+    f"WITH RECURSIVE pairs AS (SELECT name_a, name_b FROM ({PAIRWISE_CORRELATION_SQL}) WHERE r >= 0.8), "
+    "links AS (SELECT name_a AS a, name_b AS b FROM pairs UNION ALL SELECT name_b, name_a FROM pairs), "
+    f"reach(name, other) AS (SELECT DISTINCT name, name FROM ({PRICES_COMPLETE_ROWS_SQL}) "
+    "UNION SELECT reach.name, links.b FROM reach JOIN links ON reach.other = links.a), "
+    "grouped AS (SELECT name, min(other) AS group_name FROM reach GROUP BY 1) "
+    "SELECT name, group_name, count(*) OVER (PARTITION BY group_name) AS group_size FROM grouped"
+)

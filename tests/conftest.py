@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "loans", "region_locations", "stock_prices", "incidents", "offense_codes",
-    "client_lines", "ip_numbers", "ip_addresses", "cardio_exams",
+    "incident_filings", "client_lines", "ip_numbers", "ip_addresses", "cardio_exams",
 ]
 
 

@@ -57,3 +57,8 @@ def test_export_writes_one_headerless_file_and_refuses_overwrite(spark, scratch)
         assert sorted(fh.read().split()) == ["1,1,0.0.0.1", "2,256,0.0.1.0"]
     with pytest.raises(Exception):
         A.ip_decode_export_job(df, out)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_inventory_matches_sql(spark, duck, folder):
+    assert_same(A.address_inventory_from_tables(spark, data_dir(folder)), duck(folder), A.ADDRESS_INVENTORY_SQL)

@@ -34,6 +34,7 @@ CASES = [
     (L.lender_count_by_country_from_tables, L.LENDER_COUNT_BY_COUNTRY_SQL, False),
     (L.loan_term_by_activity_from_tables, L.LOAN_TERM_BY_ACTIVITY_SQL, False),
     (L.lender_concentration_from_tables, L.LENDER_CONCENTRATION_SQL, False),
+    (L.lending_by_place_from_tables, L.LENDING_BY_PLACE_SQL, False),
 ]
 
 
@@ -56,3 +57,15 @@ def test_approx_median_is_a_value_near_the_middle_rank(spark, duck, folder):
         assert m in vals
         assert sum(v < m for v in vals) <= n / 2 + n / 100
         assert sum(v <= m for v in vals) >= n / 2 - n / 100
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_current_loans_are_whole_rows_with_the_highest_lender_count(spark, duck, folder):
+    current = L.loan_current_table_from_tables(spark, data_dir(folder))
+    got = [tuple(r) for r in current.collect()]
+    con = duck(folder)
+    assert set(got) <= set(con.sql(L.CLEAN_LOANS_SQL).fetchall())
+    counts = {r[current.columns.index("loan_id")]: r[current.columns.index("lender_count")] for r in got}
+    assert len(counts) == len(got)
+    assert counts == dict(con.sql(f"SELECT loan_id, max(lender_count) FROM ({L.CLEAN_LOANS_SQL}) GROUP BY 1").fetchall())
+    assert sorted(map(str, L.current_loans(current).collect())) == sorted(map(str, current.collect()))

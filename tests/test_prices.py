@@ -27,6 +27,8 @@ CASES = [
     (P.ticker_volatility_from_tables, P.TICKER_VOLATILITY_SQL, False),
     (P.price_drawdown_from_tables, P.PRICE_DRAWDOWN_SQL, False),
     (P.ticker_beta_from_tables, P.TICKER_BETA_SQL, False),
+    (P.monthly_price_bars_from_tables, P.MONTHLY_PRICE_BARS_SQL, False),
+    (P.correlated_ticker_groups_from_tables, P.CORRELATED_TICKER_GROUPS_SQL, False),
 ]
 
 
