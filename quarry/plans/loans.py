@@ -180,7 +180,7 @@ def loan_mean_median_by_sector(clean: DataFrame) -> DataFrame:
     The median runs on a histogram of distinct (sector, amount) pairs, so a
     sector holding a third of all loans never lands in a single task.
     """
-    whole = F.col("loan_amount").try_cast("long")
+    whole = F.col("loan_amount") - F.col("loan_amount") % 1  # keeps amounts that fit no integer type
     return mean_median_by(clean, "sector", "loan_amount", whole, "loan_avg", "loan_median").orderBy(
         F.col("loan_avg").desc(), F.col("sector")
     )

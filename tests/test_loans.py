@@ -69,3 +69,9 @@ def test_current_loans_are_whole_rows_with_the_highest_lender_count(spark, duck,
     assert len(counts) == len(got)
     assert counts == dict(con.sql(f"SELECT loan_id, max(lender_count) FROM ({L.CLEAN_LOANS_SQL}) GROUP BY 1").fetchall())
     assert sorted(map(str, L.current_loans(current).collect())) == sorted(map(str, current.collect()))
+
+
+def test_mean_counts_amounts_beyond_the_integer_range(spark):
+    clean = spark.createDataFrame([("food", 1.9), ("food", 2.9), ("food", 3e20), ("arts", -1.5), ("arts", None)], "sector string, loan_amount double")
+    found = [tuple(r) for r in L.loan_mean_median_by_sector(clean).collect()]
+    assert found == [("food", 1e20, 2.0), ("arts", -1.5, -1.0)]
