@@ -1,24 +1,24 @@
 """Toxicity scores from the nearest labelled examples.
 
-A bounded sample of labelled documents supplies the examples and the terms
-that set toxic ones apart: whole words and word beginnings, so that inflected
-and compounded insults count too. Every document becomes a TF-IDF vector over
-those terms plus one background component that all documents share, which
-places texts without telling terms next to harmless examples. Document
+A bounded sample of labelled documents supplies the examples. Every text becomes
+a unit vector of two parts. One is the TF-IDF vector of all its words, so a text
+always finds the examples it resembles. The other gives extra weight to terms
+that set toxic examples apart: whole words and word beginnings, so that inflected
+and compounded insults count too, plus one background component that all texts
+share, which places texts without telling terms next to each other. Document
 frequencies are counted over the whole corpus. The nearest examples by exact
-cosine come from an inverted index in blocks: each term keeps its largest
-weight per block, so blocks that cannot reach the present k-th similarity are
-skipped without loss. Neighbours vote with their similarity.
+cosine vote, the closer the stronger, so that a copy of an example outvotes
+examples that are only written in the same language.
 
-The example index is the only broadcast data; ``MAX_EXAMPLES`` and
-``MAX_TERMS`` bound it. Each text is read once for its terms.
+The words of the examples and their vectors are the only broadcast data;
+``MAX_EXAMPLES`` bounds them. Each text is read once for its terms.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -35,24 +35,32 @@ MAX_EXAMPLES = 20_000
 MAX_TERMS = 2_000
 # A telling term occurs in at least this many toxic examples of different
 # wording and this many times (in logarithm) more often there than elsewhere.
+# A term below the share counts too if chance explains it with a probability
+# (in logarithm) of at most -MIN_SURPRISE.
 MIN_TOXIC = 4
 MIN_TOXIC_SHARE = 0.01
 MIN_LOG_ODDS = 3.0
+MIN_SURPRISE = 18.0
 NEIGHBOURS = 15
+# Texts compared at a time, and the most common terms, which are multiplied as a dense matrix.
 BLOCK = 64
+COMMON = 256
 # Weight of the component that all documents share, relative to a rare term's.
 BACKGROUND = 0.7
+# Share of the telling terms and the background in a cosine; the rest is for all words.
+TELLING = 0.7
 TOXIC = 0.5
 
 WORD = re.compile(r"[^\W\d_]+")
 PREFIXES = (4, 5)
 
-Vector = tuple[tuple[int, float], ...]
 
+def text_words(text: str | None) -> Counter:
+    return Counter(WORD.findall(text.lower())) if text else Counter()
 
-def text_terms(text: str | None) -> Counter:
+
+def with_beginnings(words: dict[str, int]) -> Counter:
     """How often each word and each word beginning (marked ``*``) occurs."""
-    words = Counter(WORD.findall(text.lower())) if text else Counter()
     terms = Counter(words)
     for length in PREFIXES:
         for word, n in words.items():
@@ -77,7 +85,7 @@ def telling_terms(examples: DataFrame, text_col: str = "text", label_col: str =
         clean: Counter = Counter()
         for batch in batches:
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                terms = list(text_terms(text))
+                terms = list(with_beginnings(text_words(text)))
                 if toxic and terms:
                     yield rows(terms, [int(word_hashes([t.encode() for t in terms]).min() >> np.uint64(1))] * len(terms), [0] * len(terms))
                 elif not toxic:
@@ -88,11 +96,16 @@ def telling_terms(examples: DataFrame, text_col: str = "text", label_col: str =
     sizes = {row[label_col]: row["count"] for row in labelled.groupBy(label_col).count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     odds = F.log((F.col("toxic") + 0.5) / (toxic + 1.0)) - F.log((F.col("clean") + 0.5) / (clean + 1.0))
+    # Chernoff's bound for so many toxic ones among the examples with the term.
+    share, both = (toxic + 0.5) / (toxic + clean + 1.0), F.col("toxic") + F.col("clean")
+    surprise = F.col("toxic") * F.log(F.col("toxic") / (both * share)) + F.when(
+        F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (both * (1 - share)))
+    ).otherwise(0.0)
     found = (
         labelled.mapInArrow(count, "term string, wording long, clean long")
         .groupBy("term")
         .agg(F.count_distinct("wording").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(F.col("toxic") >= max(MIN_TOXIC, MIN_TOXIC_SHARE * toxic))
+        .where((F.col("toxic") >= MIN_TOXIC) & ((F.col("toxic") >= MIN_TOXIC_SHARE * toxic) | (surprise >= MIN_SURPRISE)))
         .select("term", odds.alias("odds"))
         .where(F.col("odds") >= MIN_LOG_ODDS)
         .orderBy(F.desc("odds"), "term")
@@ -101,95 +114,134 @@ def telling_terms(examples: DataFrame, text_col: str = "text", label_col: str =
     return [row["term"] for row in found.collect()]
 
 
-def term_counts(documents: DataFrame, terms: list[str], text_col: str = "text") -> DataFrame:
-    """``documents`` with the text replaced by ``term_ids`` and ``term_n``:
-    which of ``terms`` it holds, ascending, and how often."""
-    places = {term: i for i, term in enumerate(terms)}
+def example_words(examples: DataFrame, text_col: str = "text") -> list[str]:
+    """Every word of the examples once, in order."""
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: set[str] = set()
+        for batch in batches:
+            for text in batch.column(0):
+                found.update(text_words(text.as_py()))
+        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string())], names=["word"])
+
+    return sorted(examples.select(text_col).mapInArrow(words, "word string").distinct().toArrow()["word"].to_pylist())
+
+
+@lru_cache(maxsize=1)
+def term_places(terms) -> tuple[dict[str, int], dict[str, int], set[str]]:
+    """Per Python worker: the numbers of the broadcast words and of the telling
+    terms, which follow them, and the letters a telling term can begin with."""
+    words, telling = terms.value
+    marks = {term: len(words) + i for i, term in enumerate(telling)}
+    return {word: i for i, word in enumerate(words)}, marks, {term.rstrip("*")[: PREFIXES[0]] for term in telling}
+
+
+def term_counts(documents: DataFrame, terms, text_col: str = "text") -> DataFrame:
+    """``documents`` with the text replaced by ``term_ids`` and ``term_n``, which
+    of the broadcast ``terms`` it holds, ascending, and how often, and by
+    ``other``, the squared length of its remaining words' frequencies."""
     kept = [c for c in documents.columns if c != text_col]
-    schema = documents.select(*kept, F.array(F.lit(0)).alias("term_ids"), F.array(F.lit(0)).alias("term_n")).schema
+    lists = [F.array(F.lit(0)).alias("term_ids"), F.array(F.lit(0)).alias("term_n")]
+    schema = documents.select(*kept, *lists, F.lit(0.0).alias("other")).schema
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, marks, heads = term_places(terms)
         for batch in batches:
-            ids, counts = [], []
+            ids, counts, others = [], [], []
             for text in batch.column(len(kept)):
-                found = text_terms(text.as_py())
-                held = sorted((places[t], n) for t, n in found.items() if t in places)
-                ids.append([i for i, _ in held])
-                counts.append([n for _, n in held])
-            columns = [*batch.columns[: len(kept)], pa.array(ids, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+                words = text_words(text.as_py())
+                held = [(places[w], n) for w, n in words.items() if w in places]
+                marked = with_beginnings({w: n for w, n in words.items() if w[: PREFIXES[0]] in heads})
+                held += [(marks[t], n) for t, n in marked.items() if t in marks]
+                held.sort()
+                ids.append(np.array([i for i, _ in held], dtype=np.int32))
+                counts.append(np.array([n for _, n in held], dtype=np.int32))
+                unknown = np.array(sorted(n for w, n in words.items() if w not in places), dtype=float)
+                others.append(float(((1 + np.log(unknown)) ** 2).sum()))
+            columns = [pa.array(ids, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.int32())), pa.array(others, pa.float64())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *columns], names=schema.names)
 
     return documents.select(*kept, text_col).mapInArrow(count, schema)
 
 
+def list_slices(column: pa.Array) -> list[np.ndarray]:
+    """The lists of an Arrow column without NULLs, as views of one numpy array."""
+    bounds = column.offsets.to_numpy()
+    values = column.values.to_numpy()
+    return [values[a:b] for a, b in zip(bounds, bounds[1:])]
+
+
 class ExampleIndex:
-    """Distinct example vectors of unit length in a block-max inverted index."""
-
-    def __init__(self, idf: np.ndarray, examples: Iterable[tuple[list[int], list[int], int]]):
-        self.idf = idf
-        self.background = BACKGROUND * float(idf.max(initial=1.0))
-        votes: dict[Vector, list[int]] = {}
-        for ids, counts, toxic in examples:
-            vote = votes.setdefault(self.vector(ids, counts), [0, 0])
-            vote[0] += 1
-            vote[1] += int(toxic)
-        # Similar vectors next to each other make the blocks' bounds tight.
-        ordered = sorted(votes)
-        self.votes = np.array([votes[v] for v in ordered], dtype=float).reshape(-1, 2)
-        self.blocks = -(-len(ordered) // BLOCK)
-        postings: dict[int, list[tuple[int, float]]] = {}
-        for row, vector in enumerate(ordered):
-            for term, weight in vector:
-                postings.setdefault(term, []).append((row, weight))
-        self.rows = {t: np.array([r for r, _ in p]) for t, p in postings.items()}
-        self.weights = {t: np.array([w for _, w in p]) for t, p in postings.items()}
-        self.starts = {t: np.searchsorted(r, np.arange(self.blocks + 1) * BLOCK) for t, r in self.rows.items()}
-        self.highest = {
-            t: np.array([w[a:b].max(initial=0) for a, b in zip(self.starts[t], self.starts[t][1:])]) for t, w in self.weights.items()
-        }
-        self.score = lru_cache(maxsize=100_000)(self._score)
-
-    def vector(self, ids: Iterable[int], counts: Iterable[int]) -> Vector:
-        """Unit TF-IDF vector; component -1 is the background."""
-        weights = [(-1, self.background), *((i, float((1 + np.log(n)) * self.idf[i])) for i, n in zip(ids, counts))]
-        norm = sum(w * w for _, w in weights) ** 0.5
-        return tuple((i, round(w / norm, 6)) for i, w in weights)
-
-    def nearest(self, vector: Vector, k: int = NEIGHBOURS) -> list[tuple[int, float]]:
-        """Rows and cosines of the nearest vectors that together stand for at
-        least ``k`` examples, best first; equal cosines by row."""
-        query = [(t, w) for t, w in vector if t in self.rows]
-        bounds = np.zeros(self.blocks)
-        for term, weight in query:
-            bounds += weight * self.highest[term]
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if best and sum(self.votes[row, 0] for _, row in best) >= k and bounds[block] < -best[-1][0] - 1e-9:
-                break
-            scores = np.zeros(min(BLOCK, len(self.votes) - block * BLOCK))
-            for term, weight in query:
-                a, b = self.starts[term][block : block + 2]
-                scores[self.rows[term][a:b] - block * BLOCK] += weight * self.weights[term][a:b]
-            merged = sorted(best + [(-round(float(s), 9), int(block * BLOCK + i)) for i, s in enumerate(scores)])
-            held, best = 0.0, []
-            for cosine, row in merged:
-                if held >= k:
-                    break
-                best.append((cosine, row))
-                held += self.votes[row, 0]
-        return [(row, -cosine) for cosine, row in best]
-
-    def _score(self, vector: Vector, k: int = NEIGHBOURS) -> float:
-        """Share of toxic votes among the ``k`` nearest examples, each weighted
-        by its squared cosine; one neutral vote keeps scores off 0 and 1."""
-        room, toxic, total = float(k), 0.1, 1.0
-        for row, cosine in self.nearest(vector, k):
-            n, positive = self.votes[row]
-            weight = min(n, room) * cosine**2
-            room -= min(n, room)
-            toxic += weight * positive / n
-            total += weight
-        return toxic / total
+    """The examples' vectors: the most common terms as a dense matrix, the
+    others as an inverted index. ``examples`` has the columns of
+    ``term_counts`` and ``toxic``; the first ``words`` of ``idf`` are words,
+    the others telling terms."""
+
+    def __init__(self, idf: np.ndarray, words: int, examples: pa.RecordBatch):
+        self.idf, self.words = idf, words
+        self.rarest = float(idf.max(initial=1.0))
+        self.toxic = examples["toxic"].to_numpy().astype(float)
+        vectors = self.vectors(examples)
+        ids = np.concatenate([np.zeros(0, dtype=np.int64), *(i for i, _ in vectors)])
+        rows = np.repeat(np.arange(len(vectors)), [len(i) for i, _ in vectors])
+        order = np.argsort(ids, kind="stable")
+        self.rows = rows[order]
+        self.weights = np.concatenate([np.zeros(0), *(w for _, w in vectors)])[order]
+        self.starts = np.searchsorted(ids[order], np.arange(len(idf) + 2))
+        common = np.argsort(-np.diff(self.starts), kind="stable")[:COMMON]
+        self.slots = np.full(len(idf) + 1, -1)
+        self.slots[common] = np.arange(len(common))
+        self.dense = np.zeros((len(common), len(vectors)), dtype=np.float32)
+        for slot, (a, b) in enumerate(zip(self.starts[common], self.starts[common + 1])):
+            self.dense[slot, self.rows[a:b]] = self.weights[a:b]
+
+    def vectors(self, texts: pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Terms and weights of each text's unit vector. Words that no example
+        holds count as the rarest; the last term is the background."""
+        found = []
+        for ids, counts, other in zip(list_slices(texts["term_ids"]), list_slices(texts["term_n"]), texts["other"].to_pylist()):
+            weights = (1 + np.log(counts)) * self.idf[ids]
+            split = np.searchsorted(ids, self.words)
+            plain, telling = weights[:split], np.append(weights[split:], BACKGROUND * self.rarest)
+            length = (plain @ plain + other * self.rarest**2) ** 0.5 or 1.0
+            parts = [plain * ((1 - TELLING) ** 0.5 / length), telling * (TELLING / (telling @ telling)) ** 0.5]
+            found.append((np.append(ids, len(self.idf)), np.concatenate(parts)))
+        return found
+
+    def cosines(self, texts: pa.RecordBatch) -> Iterator[np.ndarray]:
+        """Each text's cosines with all examples."""
+        vectors = self.vectors(texts)
+        for first in range(0, len(vectors), BLOCK):
+            block = vectors[first : first + BLOCK]
+            # Always the same shape, so that equal texts get equal sums.
+            common = np.zeros((BLOCK, len(self.dense)), dtype=np.float32)
+            for i, (ids, weights) in enumerate(block):
+                slots = self.slots[ids]
+                common[i, slots[slots >= 0]] = weights[slots >= 0]
+            for (ids, weights), cosines in zip(block, common @ self.dense):
+                rare = self.slots[ids] < 0
+                starts, ends = self.starts[ids[rare]], self.starts[ids[rare] + 1]
+                if len(starts):
+                    spans = [slice(a, b) for a, b in zip(starts.tolist(), ends.tolist())]
+                    products = np.concatenate([self.weights[s] for s in spans]) * np.repeat(weights[rare], ends - starts)
+                    cosines = cosines + np.bincount(np.concatenate([self.rows[s] for s in spans]), products, len(self.toxic))
+                yield cosines
+
+    def scores(self, texts: pa.RecordBatch) -> list[float]:
+        """Share of toxic votes among each text's nearest examples; one neutral
+        vote keeps scores off 0 and 1. Equally near examples share the last votes."""
+        if not len(self.toxic):
+            return [0.1] * texts.num_rows
+        k = min(NEIGHBOURS, len(self.toxic))
+        scores = []
+        for cosines in self.cosines(texts):
+            last = np.partition(cosines, -k)[-k]
+            near = np.flatnonzero(cosines > last - 1e-5)
+            tied = cosines[near] < last + 1e-5
+            close = np.minimum(np.round(cosines[near], 5), 1.0)
+            votes = np.where(tied, (k - (~tied).sum()) / tied.sum(), 1.0) * (close / (1.05 - close)) ** 3
+            scores.append(float((0.1 + votes @ self.toxic[near]) / (1 + votes.sum())))
+        return scores
 
 
 def score_toxicity(
@@ -199,9 +251,10 @@ def score_toxicity(
 
     ``labels`` holds ``id_col`` and ``toxic`` (0 or 1; NULL rows are unused)
     of the documents to learn from. Scores depend on the text alone: equal
-    texts score alike, and NULL or empty ones score like harmless examples
+    texts score alike, and NULL or empty ones score like the average example
     without telling terms. Without any usable label every score is 0.1.
     """
+    context = documents.sparkSession.sparkContext
     chosen = (
         labels.where(F.col("toxic").isin(0, 1) & F.col(id_col).isNotNull())
         .select(F.col(id_col), F.col("toxic").cast("int").alias("toxic"))
@@ -210,32 +263,38 @@ def score_toxicity(
     )
     texts = documents.select(id_col, text_col)
     examples = materialize(texts.join(F.broadcast(chosen), id_col).select(text_col, "toxic"), "examples")
-    terms = telling_terms(examples, text_col)
+    words, telling = example_words(examples, text_col), telling_terms(examples, text_col)
+    terms = context.broadcast((words, telling))
 
     counted = materialize(term_counts(texts, terms, text_col), "terms")
-    frequency = np.zeros(len(terms))
-    for row in counted.select(F.explode("term_ids").alias("term")).groupBy("term").count().collect():
-        frequency[row["term"]] = row["count"]
+    frequency = np.zeros(len(words) + len(telling))
+    held = counted.select(F.explode("term_ids").alias("term")).groupBy("term").count().toArrow()
+    frequency[held["term"].to_numpy()] = held["count"].to_numpy()
     idf = np.log((counted.count() + 1) / (frequency + 1)) + 1
 
-    labelled = term_counts(examples, terms, text_col).select("term_ids", "term_n", "toxic").collect()
-    index = documents.sparkSession.sparkContext.broadcast((idf, [tuple(row) for row in labelled]))
+    labelled = term_counts(examples, terms, text_col).toArrow()
+    packed = pa.BufferOutputStream()
+    with pa.ipc.new_stream(packed, labelled.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(labelled)
+    index = context.broadcast((idf, len(words), packed.getvalue().to_pybytes()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nearest = example_index(index)
         for batch in batches:
-            ids, counts = batch.column(1).to_pylist(), batch.column(2).to_pylist()
-            scores = [nearest.score(nearest.vector(i, n)) for i, n in zip(ids, counts)]
+            scores = nearest.scores(batch)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], names=[id_col, "score"])
 
     schema = counted.select(id_col, F.lit(0.0).alias("score")).schema
-    return counted.select(id_col, "term_ids", "term_n").mapInArrow(score, schema)
+    return counted.select(id_col, "term_ids", "term_n", "other").mapInArrow(score, schema)
 
 
 @lru_cache(maxsize=1)
 def example_index(examples) -> ExampleIndex:
-    """One index per Python worker, built from the broadcast examples."""
-    return ExampleIndex(*examples.value)
+    """One index per Python worker, built from the broadcast examples, which
+    travel compressed because every executor keeps copies on its disk."""
+    idf, words, packed = examples.value
+    table = pa.ipc.open_stream(packed).read_all().combine_chunks()
+    return ExampleIndex(idf, words, table.to_batches()[0] if table.num_rows else pa.RecordBatch.from_pylist([], table.schema))
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -164,6 +164,20 @@ def test_toxicity_on_held_out_texts(spark):
     assert scores[900] == scores[901] < 0.5 and scores[902] == scores[0]
 
 
+def test_toxic_examples_are_found_by_all_their_words(spark):
+    """Made-up labels: 60 toxic texts share an invented insult, 3 share nothing
+    with other toxic texts. Copies of those, whole or with a few new words, are toxic."""
+    texts = [(i, " ".join(made_up_words(40, 2000 + i) + ["grumblek"] * (i < 60))) for i in range(400)]
+    labels = [(i, int(i < 60 or i >= 397)) for i in range(400)]
+    texts += [(i + 100, text) for i, text in texts[397:]]
+    texts += [(i + 200, " ".join(made_up_words(4, i) + text.split()[4:])) for i, text in texts[397:400]]
+    texts += [(i + 300, text) for i, text in texts[100:103]]
+    known = spark.createDataFrame(labels, "doc_id long, toxic int")
+    scores = {r["doc_id"]: r["score"] for r in score_toxicity(table(spark, texts), known).collect()}
+    assert all(scores[i] >= 0.5 for i in (397, 398, 399, 497, 498, 499, 597, 598, 599))
+    assert all(scores[i] < 0.5 for i in (100, 101, 102, 400, 401, 402))
+
+
 def test_toxicity_without_labels_or_documents(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert [r["score"] for r in score_toxicity(table(spark, [(1, "text")]), none).collect()] == [0.1]
