@@ -4,14 +4,20 @@ and pairwise Pearson correlation.
 Series stay in long form ``(key, date, value)`` and are joined by day, so a
 key with most of the rows is still split over many tasks. The one place
 series become matrices is ``pair_correlation_blocked``, inside a group that
-holds two blocks of at most a few hundred keys each.
+holds one slice of days of two blocks of at most a few hundred keys each.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import materialize
+
 # Hash buckets used to split one day's keys for pair alignment (see align_pairs).
 PAIR_BUCKETS = 8
 
@@ -126,56 +132,52 @@ def pair_correlation(
 PAIR_BLOCK_SIZE = 256
 # Blocks that even a few keys are spread over, so that several tasks share the work.
 MIN_PAIR_BLOCKS = 6
+# Calendar days whose values one task multiplies at a time.
+SLICE_DAYS = 1024
+PAIR_SUMS = ["days", "sum_a", "sum_b", "square_a", "square_b", "product"]
+
+
+def value_ranges(x: np.ndarray, present: np.ndarray, others: np.ndarray, variances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest and largest value of each column of ``x`` over the days it
+    shares with each column of ``others``. Where the variance shows that the
+    values differ, infinities stand in for both."""
+    low, high = np.full(variances.shape, -np.inf), np.full(variances.shape, np.inf)
+    size = np.abs(np.where(present, x, 0)).max(axis=0, initial=0)
+    for i, j in zip(*np.nonzero(variances <= 1e-9 * size[:, None] ** 2)):
+        shared = x[present[:, i] & others[:, j], i]
+        low[i, j], high[i, j] = shared.min(initial=np.inf), shared.max(initial=-np.inf)
+    return low, high
 
 
-def _block_pair_statistics(key: str, date: str, value: str, min_days: int):
-    """The per-group function of ``pair_correlation_blocked``: Pearson r of
-    every key pair of two blocks, from their day-by-key matrices."""
-    import numpy as np
-    import pandas as pd
+def _block_pair_sums(key: str, date: str, value: str):
+    """The per-group function of ``pair_correlation_blocked``: for every key pair
+    of two blocks, sums over the shared days of one slice, as matrix products."""
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         ga, gb = int(pdf["_ga"].iloc[0]), int(pdf["_gb"].iloc[0])
-        names_a = sorted(pdf.loc[pdf["_blk"] == ga, key].unique())
-        names_b = sorted(pdf.loc[pdf["_blk"] == gb, key].unique())
-        # A NaN counts as a day without a value; a key may have nothing else.
-        wide = pdf.pivot_table(index=date, columns=key, values=value, aggfunc="max").reindex(columns=sorted({*names_a, *names_b}))
-        xa = wide[names_a].to_numpy(dtype=float)
-        xb = wide[names_b].to_numpy(dtype=float)
-        ma, mb = ~np.isnan(xa), ~np.isnan(xb)
-        rows = []
-        for i, name in enumerate(names_a):
-            col = xa[:, i][:, None]
-            shared = ma[:, i][:, None] & mb
-            if ga == gb:
-                # Within one block each unordered pair once: partners after i.
-                shared[:, : i + 1] = False
-            n = shared.sum(axis=0)
-            keep = n >= max(min_days, 1)
-            if not keep.any():
-                continue
-            safe_n = np.where(keep, n, 1)
-            va_ = np.where(shared, col, 0.0)
-            vb_ = np.where(shared, xb, 0.0)
-            mean_a = va_.sum(axis=0) / safe_n
-            mean_b = vb_.sum(axis=0) / safe_n
-            da = np.where(shared, col - mean_a, 0.0)
-            db = np.where(shared, xb - mean_b, 0.0)
-            cov = (da * db).sum(axis=0) / safe_n
-            var_a = (da * da).sum(axis=0) / safe_n
-            var_b = (db * db).sum(axis=0) / safe_n
-            # A series is constant over the shared days when its smallest and
-            # largest shared values are equal; tested exactly, not by variance.
-            flat_a = np.where(shared, col, np.inf).min(axis=0) == np.where(shared, col, -np.inf).max(axis=0)
-            flat_b = np.where(shared, xb, np.inf).min(axis=0) == np.where(shared, xb, -np.inf).max(axis=0)
-            keep &= ~flat_a & ~flat_b
-            with np.errstate(divide="ignore", invalid="ignore"):
-                r = np.clip(cov / (np.sqrt(var_a) * np.sqrt(var_b)), -1.0, 1.0)
-            for j in np.flatnonzero(keep):
-                other = names_b[j]
-                first, second = (name, other) if name < other else (other, name)
-                rows.append((first, second, float(r[j]), int(n[j])))
-        return pd.DataFrame(rows, columns=["name_a", "name_b", "r", "days"])
+        days, day = np.unique(pdf[date].to_numpy(), return_inverse=True)
+
+        def matrix(block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            own = (pdf["_blk"] == block).to_numpy()
+            names, column = np.unique(pdf.loc[own, key].to_numpy(dtype=object), return_inverse=True)
+            x = np.full((len(days), len(names)), np.nan)
+            x[day[own], column] = pdf.loc[own, value]
+            return names, ~np.isnan(x), x
+
+        names_a, present_a, x_a = matrix(ga)
+        names_b, present_b, x_b = (names_a, present_a, x_a) if ga == gb else matrix(gb)
+        a, b = np.where(present_a, x_a, 0.0), np.where(present_b, x_b, 0.0)
+        here_a, here_b = present_a.astype(float), present_b.astype(float)
+        n = here_a.T @ here_b
+        sums = [n, a.T @ here_b, here_a.T @ b, (a * a).T @ here_b, here_a.T @ (b * b), a.T @ b]
+        some = np.maximum(n, 1)
+        low_a, high_a = value_ranges(x_a, present_a, present_b, (sums[3] - sums[1] ** 2 / some) / some)
+        low_b, high_b = (r.T for r in value_ranges(x_b, present_b, present_a, ((sums[4] - sums[2] ** 2 / some) / some).T))
+        # Within one block each unordered pair once: partners after i.
+        i, j = np.nonzero(np.triu(n, 1) if ga == gb else n)
+        found = {name: part[i, j] for name, part in zip(PAIR_SUMS, sums)}
+        ranges = {"low_a": low_a, "high_a": high_a, "low_b": low_b, "high_b": high_b}
+        return pd.DataFrame({"a": names_a[i], "b": names_b[j]} | found | {name: part[i, j] for name, part in ranges.items()})
 
     return run
 
@@ -187,33 +189,51 @@ def pair_correlation_blocked(
     value: str,
     block_size: int = PAIR_BLOCK_SIZE,
     min_days: int = 2,
+    slice_days: int = SLICE_DAYS,
 ) -> DataFrame:
     """Pearson r of ``value`` for every pair of keys over the days both have
     one: ``(name_a, name_b, r, days)`` with ``name_a < name_b``.
 
-    ``daily`` holds one row per ``(key, date)``. All-pairs work is quadratic
-    in the number of keys, so keys are hashed into blocks of about
-    ``block_size`` and each pair of blocks becomes one group holding both
-    blocks' series: every row is shuffled once per block pair it belongs to,
-    and each group turns into exactly its pairs' results, so no aligned pair
-    rows are ever materialised or shuffled. Inside a group the series are a
-    day-by-key matrix and the moments are computed with vectorised two-pass
-    sums. Pairs with fewer than ``min_days`` shared days, or with a series
-    that is constant on them, are left out; r is clipped to [-1, 1].
+    ``daily`` holds one row per ``(key, date)``, a date or a day number, and is stored first, so its source
+    is read once. All-pairs work is quadratic in the number of keys, so keys are
+    hashed into blocks of about ``block_size``, and days are cut into slices.
+    Each pair of blocks becomes one group per slice: a few matrix products give
+    the sums of all its pairs, and the slices' sums are added up. So a task never
+    needs a whole history, and no aligned rows are shuffled. Values are taken
+    relative to their key's mean, which keeps the sums exact enough. Pairs with
+    fewer than ``min_days`` shared days, or with a series that is constant on
+    them, are left out; r is clipped to [-1, 1].
     """
-    import math
-
-    keys = daily.select(key).distinct().count()
+    day = F.unix_date(date) if daily.schema[date].dataType.typeName() == "date" else F.col(date)
+    stored = materialize(daily.select(F.col(key), day.alias(date), F.col(value).cast("double").alias(value)), "daily")
+    stored = stored.where(~F.isnan(value))  # a NaN counts as a day without a value
+    centres = stored.groupBy(key).agg(F.avg(value).alias("_mean"))
+    keys = centres.count()
     blocks = max(1, min(keys, MIN_PAIR_BLOCKS), math.ceil(keys / block_size))
-    blk = F.pmod(F.xxhash64(F.col(key)), F.lit(blocks))
     routed = (
-        daily.select(F.col(key), F.col(date), F.col(value).cast("double").alias(value), blk.alias("_blk"))
+        stored.join(centres, key)
+        .withColumn("_blk", F.pmod(F.xxhash64(key), F.lit(blocks)))
         .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
         .select(
-            key, date, value, "_blk",
+            key, date, (F.col(value) - F.col("_mean")).alias(value), "_blk",
             F.least("_blk", "_other").alias("_ga"),
             F.greatest("_blk", "_other").alias("_gb"),
+            F.floor(F.col(date) / slice_days).alias("_slice"),
         )
     )
-    schema = "name_a string, name_b string, r double, days bigint"
-    return routed.groupBy("_ga", "_gb").applyInPandas(_block_pair_statistics(key, date, value, min_days), schema)
+    schema = "a string, b string, " + ", ".join(f"{name} double" for name in (*PAIR_SUMS, "low_a", "high_a", "low_b", "high_b"))
+    sums = routed.groupBy("_ga", "_gb", "_slice").applyInPandas(_block_pair_sums(key, date, value), schema)
+    pairs = sums.groupBy("a", "b").agg(
+        *(F.sum(name).alias(name) for name in PAIR_SUMS),
+        *((F.min(name) if name.startswith("low") else F.max(name)).alias(name) for name in ("low_a", "high_a", "low_b", "high_b")),
+    )
+    n = F.col("days")
+    spread_a, spread_b = F.col("square_a") - F.col("sum_a") ** 2 / n, F.col("square_b") - F.col("sum_b") ** 2 / n
+    r = (F.col("product") - F.col("sum_a") * F.col("sum_b") / n) / (F.sqrt(spread_a) * F.sqrt(spread_b))
+    varied = (F.col("low_a") < F.col("high_a")) & (F.col("low_b") < F.col("high_b")) & (spread_a > 0) & (spread_b > 0)
+    return pairs.where((n >= min_days) & varied).select(
+        F.least("a", "b").alias("name_a"),
+        F.greatest("a", "b").alias("name_b"),
+        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)).alias("r"),
+        n.cast("long").alias("days"),
+    )

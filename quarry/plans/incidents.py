@@ -5,7 +5,7 @@ compact table with one row per (district, year, month, offence code) that
 carries the numbered-row count and the coordinate sums; totals, monthly
 counts, crime-type rankings and centroids are all derived from that table,
 so only the compact rows cross the shuffle, and the offence-code lookup is
-joined to it (not to the raw rows) as a size-checked broadcast.
+joined to it, not to the raw rows.
 """
 
 from __future__ import annotations
@@ -278,7 +278,7 @@ def _codes(spark, base_dir):
 def _exported_report(spark: SparkSession, base_dir: str, fan_out: bool) -> DataFrame:
     out = fresh_path(spark, "district-report")
     write_district_report(district_report(_incidents(spark, base_dir), _codes(spark, base_dir), fan_out=fan_out), out)
-    return read_exported_csv(spark, out, REPORT_SCHEMA, header=True)
+    return read_exported_csv(spark, out, REPORT_SCHEMA, header=True, line_breaks=True)
 
 
 def district_report_from_tables(spark, base_dir):

@@ -3,9 +3,9 @@ correlation of tickers, plus the three-line leaderboard that names the
 leaders of each.
 
 Every report reads only complete rows. Day-over-day work joins on
-``(name, date)``. Pair correlations group tickers into blocks and compute
-each pair of blocks in one task (see ``pair_correlation_blocked``), so the
-quadratic pair work is spread evenly and no aligned pair rows are shuffled;
+``(name, date)``. Pair correlations group tickers into blocks and multiply the
+matrices of each pair of blocks, slice of days by slice of days (see
+``pair_correlation_blocked``), so no aligned pair rows are shuffled;
 the aligned rows themselves, when asked for, come from a join on the date
 and hash-bucket pair (see ``align_pairs``), so a busy day is split too.
 """
@@ -69,15 +69,24 @@ def max_daily_gain(complete: DataFrame, shifted_divisor: bool = False) -> DataFr
 
     ``shifted_divisor`` uses ``close / (previous close - 1)`` instead. Pairs
     whose divisor is zero have no gain; names without any gain are absent.
+    Repeated rows of a day form every combination, but only a day's outermost
+    closes, and its outermost divisors of either sign, can give the largest gain,
+    so each day is reduced to those before the join.
     """
-    pairs = previous_day_pairs(complete)
-    divisor = F.col("prev_close") - F.lit(1.0) if shifted_divisor else F.col("prev_close")
-    ratio = F.try_divide(F.col("close"), divisor)
-    gain = ratio if shifted_divisor else ratio - F.lit(1.0)
+    divisor = F.col("close") - F.lit(1.0) if shifted_divisor else F.col("close")
+    above, below = F.when(divisor > 0, divisor), F.when(divisor < 0, divisor)
+    days = complete.groupBy("name", "trade_date").agg(
+        F.array(F.min("close"), F.max("close")).alias("closes"),
+        F.array(F.min(above), F.max(above), F.min(below), F.max(below)).alias("divisors"),
+    )
+    before = days.select("name", F.date_add("trade_date", 1).alias("trade_date"), "divisors")
+    ratios = [F.try_divide(F.col("closes")[i], F.col("divisors")[j]) for i in range(2) for j in range(4)]
+    gain = F.greatest(*ratios) if shifted_divisor else F.greatest(*ratios) - F.lit(1.0)
     return (
-        pairs.where(divisor != 0)
+        days.select("name", "trade_date", "closes").join(before, ["name", "trade_date"])
         .groupBy("name")
         .agg(F.max(gain).alias("max_gain"))
+        .where(F.col("max_gain").isNotNull())
         .orderBy(F.col("max_gain").desc(), F.col("name"))
     )
 
@@ -154,8 +163,8 @@ def ticker_beta(complete: DataFrame) -> DataFrame:
     mean return of all tickers that day), over days with at least two
     returns and a market that moves.
 
-    The market series has one row per day, so the join to it is a
-    size-checked broadcast and the per-ticker moments aggregate map-side.
+    The market series has one row per day, so Spark can broadcast it by its
+    size, and the per-ticker moments aggregate map-side.
     """
     daily = daily_max(complete, "name", "trade_date", "close")
     returns = daily_returns(daily, "name", "trade_date", "close", out="ret")

@@ -41,6 +41,12 @@ def remove_at_exit(spark: SparkSession, path: str) -> None:
     location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(location)
 
 
+def remove_now(spark: SparkSession, path: str) -> None:
+    """Remove ``path``, a folder that this run has made and no longer needs."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(location, True)
+
+
 def materialize(df: DataFrame, label: str = "step") -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint root and read it back.
 

@@ -46,17 +46,21 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     return reader.schema(schema).csv(path)
 
 
-def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType | str, header: bool) -> DataFrame:
+def read_exported_csv(
+    spark: SparkSession, path: str, schema: T.StructType | str, header: bool, line_breaks: bool = False
+) -> DataFrame:
     """Read back CSV written by this package's writers, keeping '' and NULL apart.
 
     Spark writes an empty string as ``""`` and NULL as an empty field; with
     the default reader both come back as NULL. Naming a NULL marker that
     never occurs makes the reader return '' for the quoted field and NULL
-    for the empty one.
+    for the empty one. With ``line_breaks``, values may hold line ends; each file
+    is then read by one task.
     """
     return (
         spark.read.option("header", header)
         .option("nullValue", "\u0001")
+        .option("multiLine", line_breaks)
         .schema(schema)
         .csv(path)
     )

@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.plans.clients import mean_age_by_gender, parse_client_lines
-from quarry.session import checkpoint_root
+from quarry.session import checkpoint_root, remove_now
 
 LINE_SCHEMA = "value STRING"
+# The newest stored tables that a running stream leaves in place.
+KEPT_SNAPSHOTS = 2
 
 
 def read_line_stream(spark: SparkSession, fmt: str = "text", path: str | None = None, **options: str) -> DataFrame:
@@ -76,14 +78,20 @@ def write_snapshots(
 def latest_snapshot(spark: SparkSession, lines: DataFrame, state_dir: str) -> DataFrame:
     """Take in all lines that have arrived and return the running table.
 
-    ``state_dir`` keeps the progress, the running sums and a stored snapshot
-    per micro-batch. A later call with the same folder goes on from there and,
-    if nothing new has arrived, returns the same table again.
+    ``state_dir`` keeps the progress, the running sums and the last snapshots of
+    each call: an older one goes once ``KEPT_SNAPSHOTS`` newer ones are complete.
+    A later call with the same folder goes on from there and, if nothing new has
+    arrived, returns the same table again.
     """
     snapshots = f"{state_dir}/snapshots"
+    stored_now: list[str] = []
 
     def store(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{snapshots}/epoch={epoch}")
+        path = f"{snapshots}/epoch={epoch}"
+        batch.write.mode("overwrite").parquet(path)
+        stored_now.append(path)
+        if len(stored_now) > KEPT_SNAPSHOTS:
+            remove_now(spark, stored_now.pop(0))
 
     result = running_mean_age(lines)
     write_snapshots(result, f"{state_dir}/checkpoint", "running_gender_age", foreach_batch=store, availableNow=True).awaitTermination()

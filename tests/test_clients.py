@@ -113,3 +113,16 @@ def test_a_table_of_several_files_is_read_whole_and_resumed(spark, scratch):
     assert run() == pytest.approx(batch)  # a restart without new lines
     spark.createDataFrame([("new Q 41",)], "value string").write.mode("append").parquet(folder)  # a made-up line
     assert run() == pytest.approx(batch | {"Q": 41.0})
+
+
+def test_old_snapshots_go_and_a_restart_returns_the_whole_table(spark, scratch):
+    source, state = os.path.join(scratch, "lines"), os.path.join(scratch, "state")
+    os.makedirs(source)
+    for i in range(8):  # made-up lines
+        with open(os.path.join(source, f"{i}.txt"), "w") as fh:
+            fh.write(f"a F {10 + i}\nb M 20\n")
+    lines = S.read_line_stream(spark, "text", source, maxFilesPerTrigger="1")
+    expected = {"F": 13.5, "M": 20.0}
+    for _ in range(2):
+        assert {r["gender"]: r["avg_age"] for r in S.latest_snapshot(spark, lines, state).collect()} == expected
+        assert len([f for f in os.listdir(os.path.join(state, "snapshots")) if f.startswith("epoch=")]) == S.KEPT_SNAPSHOTS

@@ -197,8 +197,8 @@ def test_bucketed_pair_alignment_equals_plain_self_join(spark, buckets):
     assert len(got) == 40 * 39 // 2 + sum(len(range(d, 40, 7)) * (len(range(d, 40, 7)) - 1) // 2 for d in range(1, 6))
 
 
-@pytest.mark.parametrize("block_size", [1, 3, 7, 256])
-def test_blocked_correlation_equals_aligned_moments(spark, block_size):
+@pytest.mark.parametrize(("block_size", "slice_days"), [(1, 1024), (3, 4), (7, 1), (256, 10), (256, 1024)])
+def test_blocked_correlation_equals_aligned_moments(spark, block_size, slice_days):
     import random
 
     from quarry.operators.series import align_pairs, pair_correlation, pair_correlation_blocked
@@ -213,7 +213,7 @@ def test_blocked_correlation_equals_aligned_moments(spark, block_size):
                 rows.append((f"T{t:02d}", dt.date(2021, 1, 1) + dt.timedelta(days=d), v))
     daily = spark.createDataFrame(rows, "name string, trade_date date, close double")
     blocked = {(r[0], r[1]): (r[2], r[3]) for r in
-               pair_correlation_blocked(daily, "name", "trade_date", "close", block_size=block_size).collect()}
+               pair_correlation_blocked(daily, "name", "trade_date", "close", block_size=block_size, slice_days=slice_days).collect()}
     moments = {(r[0], r[1]): (r[2], r[3]) for r in pair_correlation(align_pairs(daily, "name", "trade_date", "close")).collect()}
     assert blocked.keys() == moments.keys()
     for pair, (r, n) in moments.items():
@@ -257,3 +257,32 @@ def test_a_key_without_any_number_has_no_correlation(spark):
     rows = [(k, d, float("nan") if k == "N" else d * (1.0 if k == "A" else -2.0)) for k in "ABN" for d in range(5)]
     found = pair_correlation_blocked(spark.createDataFrame(rows, "k string, d int, v double"), "k", "d", "v").collect()
     assert [(r["name_a"], r["name_b"], round(r["r"], 9), r["days"]) for r in found] == [("A", "B", -1.0, 5)]
+
+
+def test_a_district_with_a_line_break_survives_the_export(spark, scratch):
+    # Made-up incidents: the district's name holds a line break, a quote and a comma.
+    names = ["A\n1", 'B "2", c', "D4"]
+    rows = [(f"I{i}", 1, names[i % 3], dt.datetime(2021, 1 + i % 4, 1), 2021, 1 + i % 4, 42.0, -71.0) for i in range(24)]
+    schema = "incident_number string, offense_code int, district string, occurred_on_date timestamp_ntz, year int, month int, lat double, long double"
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/incidents.parquet")
+    spark.createDataFrame([(1, "LARCENY - OTHER")], "code int, name string").write.parquet(f"{scratch}/offense_codes.parquet")
+    found = I.district_report_from_tables(spark, scratch).collect()
+    assert sorted((r["district"], r["crimes_total"]) for r in found) == sorted((name, 8) for name in names)
+
+
+@pytest.mark.parametrize("shifted", [False, True])
+def test_largest_gain_over_repeated_days_equals_all_combinations(spark, shifted):
+    import random
+
+    rng = random.Random(5)
+    closes = [-3.0, -1.0, -0.5, 0.0, 0.5, 1.0, 1.5, 4.0]
+    rows = [(f"T{t}", dt.date(2021, 1, 1) + dt.timedelta(days=rng.randrange(6)), rng.choice(closes)) for t in range(40) for _ in range(9)]
+    days = spark.createDataFrame(rows, "name string, trade_date date, close double")
+    expected = {}
+    for name, day, close in rows:
+        for other, before, previous in rows:
+            divisor = previous - 1 if shifted else previous
+            if name == other and before == day - dt.timedelta(days=1) and divisor:
+                gain = close / divisor if shifted else close / divisor - 1
+                expected[name] = max(expected.get(name, gain), gain)
+    assert {r["name"]: r["max_gain"] for r in P.max_daily_gain(days, shifted).collect()} == expected
