@@ -10,19 +10,23 @@ frequencies are counted over the whole corpus. The nearest examples by exact
 cosine vote, the closer the stronger, so that a copy of an example outvotes
 examples that are only written in the same language.
 
-The words of the examples and their vectors are the only broadcast data;
-``MAX_EXAMPLES`` bounds them. Each text is read once for its terms.
+The words of the examples and their index are the only broadcast data;
+``MAX_EXAMPLES`` bounds them. The index is built once, as flat arrays. Each text is
+read once for its terms. Votes become chances by a curve fitted on examples that
+are scored without themselves.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import cached_property, lru_cache
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +46,9 @@ MIN_TOXIC_SHARE = 0.01
 MIN_LOG_ODDS = 3.0
 MIN_SURPRISE = 18.0
 NEIGHBOURS = 15
+# Examples that the votes are calibrated on, and nearest examples that are named.
+CALIBRATION = 2_000
+EVIDENCE = 3
 # Texts compared at a time, and the most common terms, which are multiplied as a dense matrix.
 BLOCK = 64
 COMMON = 256
@@ -127,15 +134,21 @@ def example_words(examples: DataFrame, text_col: str = "text") -> list[str]:
     return sorted(examples.select(text_col).mapInArrow(words, "word string").distinct().toArrow()["word"].to_pylist())
 
 
-@lru_cache(maxsize=1)
-def term_places(terms) -> tuple[dict[str, int], dict[str, int], set[str]]:
-    """Per Python worker: the numbers of the broadcast words and of the telling
-    terms, which follow them, and the letters a telling term can begin with."""
-    words, telling = terms.value
+def term_places(terms: tuple[list[str], list[str]]) -> tuple[dict[str, int], dict[str, int], set[str]]:
+    """The numbers of the words and of the telling terms, which follow them, and
+    the letters a telling term can begin with."""
+    words, telling = terms
     marks = {term: len(words) + i for i, term in enumerate(telling)}
     return {word: i for i, word in enumerate(words)}, marks, {term.rstrip("*")[: PREFIXES[0]] for term in telling}
 
 
+@lru_cache(maxsize=1)
+def in_worker(make: Callable, shared: Broadcast) -> Any:
+    """What ``make`` derives from a broadcast value, once per Python worker. Only
+    the last one is held, so scoring does not keep the dictionary of words."""
+    return make(shared.value)
+
+
 def term_counts(documents: DataFrame, terms, text_col: str = "text") -> DataFrame:
     """``documents`` with the text replaced by ``term_ids`` and ``term_n``, which
     of the broadcast ``terms`` it holds, ascending, and how often, and by
@@ -145,19 +158,20 @@ def term_counts(documents: DataFrame, terms, text_col: str = "text") -> DataFram
     schema = documents.select(*kept, *lists, F.lit(0.0).alias("other")).schema
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, marks, heads = term_places(terms)
+        places, marks, heads = in_worker(term_places, terms)
         for batch in batches:
             ids, counts, others = [], [], []
             for text in batch.column(len(kept)):
                 words = text_words(text.as_py())
-                held = [(places[w], n) for w, n in words.items() if w in places]
-                marked = with_beginnings({w: n for w, n in words.items() if w[: PREFIXES[0]] in heads})
-                held += [(marks[t], n) for t, n in marked.items() if t in marks]
-                held.sort()
-                ids.append(np.array([i for i, _ in held], dtype=np.int32))
-                counts.append(np.array([n for _, n in held], dtype=np.int32))
-                unknown = np.array(sorted(n for w, n in words.items() if w not in places), dtype=float)
-                others.append(float(((1 + np.log(unknown)) ** 2).sum()))
+                held = np.array([places.get(w, -1) for w in words], dtype=np.int32)
+                n = np.array(list(words.values()), dtype=np.int32)
+                marked = with_beginnings({w: k for w, k in words.items() if w[: PREFIXES[0]] in heads})
+                told = sorted((marks[t], k) for t, k in marked.items() if t in marks)
+                known = np.flatnonzero(held >= 0)
+                known = known[np.argsort(held[known])]
+                ids.append(np.append(held[known], [i for i, _ in told]).astype(np.int32))
+                counts.append(np.append(n[known], [k for _, k in told]).astype(np.int32))
+                others.append(float(((1 + np.log(np.sort(n[held < 0]))) ** 2).sum()))
             columns = [pa.array(ids, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.int32())), pa.array(others, pa.float64())]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *columns], names=schema.names)
 
@@ -171,29 +185,54 @@ def list_slices(column: pa.Array) -> list[np.ndarray]:
     return [values[a:b] for a, b in zip(bounds, bounds[1:])]
 
 
+def term_frequencies(counted: DataFrame, size: int) -> np.ndarray:
+    """How many texts hold each of ``size`` terms; every task sends one sum per term."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, dtype=np.int64)
+        for batch in batches:
+            total += np.bincount(batch.column(0).flatten().to_numpy(), minlength=size)
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], names=["term", "n"])
+
+    held = counted.select("term_ids").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(size)
+    frequency[held["term"].to_numpy()] = held["n"].to_numpy()
+    return frequency
+
+
 class ExampleIndex:
-    """The examples' vectors: the most common terms as a dense matrix, the
-    others as an inverted index. ``examples`` has the columns of
-    ``term_counts`` and ``toxic``; the first ``words`` of ``idf`` are words,
-    the others telling terms."""
+    """The examples' vectors as an inverted index in flat arrays; the most common
+    terms are also multiplied as a dense matrix. ``examples`` has the columns of
+    ``term_counts`` and ``toxic``; the first ``words`` of ``idf`` are words, the
+    others telling terms. ``curve`` turns votes into chances."""
 
     def __init__(self, idf: np.ndarray, words: int, examples: pa.RecordBatch):
-        self.idf, self.words = idf, words
+        self.idf, self.words, self.curve = idf, words, (1.0, 0.0)
         self.rarest = float(idf.max(initial=1.0))
         self.toxic = examples["toxic"].to_numpy().astype(float)
+        self.names = examples.column(0)
         vectors = self.vectors(examples)
-        ids = np.concatenate([np.zeros(0, dtype=np.int64), *(i for i, _ in vectors)])
-        rows = np.repeat(np.arange(len(vectors)), [len(i) for i, _ in vectors])
+        ids = np.concatenate([np.zeros(0, dtype=np.int32), *(i.astype(np.int32) for i, _ in vectors)])
         order = np.argsort(ids, kind="stable")
+        rows = np.repeat(np.arange(len(vectors), dtype=np.min_scalar_type(len(vectors))), [len(i) for i, _ in vectors])
         self.rows = rows[order]
-        self.weights = np.concatenate([np.zeros(0), *(w for _, w in vectors)])[order]
-        self.starts = np.searchsorted(ids[order], np.arange(len(idf) + 2))
+        self.weights = np.concatenate([np.zeros(0, dtype=np.float32), *(w.astype(np.float32) for _, w in vectors)])[order]
+        self.starts = np.searchsorted(ids[order], np.arange(len(idf) + 2)).astype(np.int32)
         common = np.argsort(-np.diff(self.starts), kind="stable")[:COMMON]
-        self.slots = np.full(len(idf) + 1, -1)
+        self.slots = np.full(len(idf) + 1, -1, dtype=np.int16)
         self.slots[common] = np.arange(len(common))
-        self.dense = np.zeros((len(common), len(vectors)), dtype=np.float32)
-        for slot, (a, b) in enumerate(zip(self.starts[common], self.starts[common + 1])):
-            self.dense[slot, self.rows[a:b]] = self.weights[a:b]
+
+    @cached_property
+    def dense(self) -> np.ndarray:
+        common = np.flatnonzero(self.slots >= 0)
+        dense = np.zeros((len(common), len(self.toxic)), dtype=np.float32)
+        for slot, a, b in zip(self.slots[common], self.starts[common], self.starts[common + 1]):
+            dense[slot, self.rows[a:b]] = self.weights[a:b]
+        return dense
+
+    def itself(self) -> ExampleIndex:
+        return self
 
     def vectors(self, texts: pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarray]]:
         """Terms and weights of each text's unit vector. Words that no example
@@ -227,27 +266,48 @@ class ExampleIndex:
                     cosines = cosines + np.bincount(np.concatenate([self.rows[s] for s in spans]), products, len(self.toxic))
                 yield cosines
 
-    def scores(self, texts: pa.RecordBatch) -> list[float]:
-        """Share of toxic votes among each text's nearest examples; one neutral
-        vote keeps scores off 0 and 1. Equally near examples share the last votes."""
-        if not len(self.toxic):
-            return [0.1] * texts.num_rows
+    def votes(self, texts: pa.RecordBatch, own: np.ndarray | None = None) -> Iterator[tuple[float, np.ndarray]]:
+        """For each text, the share of toxic votes among its nearest examples and
+        the places of the very nearest. One neutral vote keeps shares off 0 and 1,
+        and equally near examples share the last votes. ``own`` gives the place
+        of each text among the examples, which then has no vote."""
         k = min(NEIGHBOURS, len(self.toxic))
-        scores = []
-        for cosines in self.cosines(texts):
+        for i, cosines in enumerate(self.cosines(texts)):
+            if own is not None:
+                cosines[own[i]] = -1
             last = np.partition(cosines, -k)[-k]
             near = np.flatnonzero(cosines > last - 1e-5)
             tied = cosines[near] < last + 1e-5
-            close = np.minimum(np.round(cosines[near], 5), 1.0)
+            close = np.clip(np.round(cosines[near], 5), 0, 1.0)
             votes = np.where(tied, (k - (~tied).sum()) / tied.sum(), 1.0) * (close / (1.05 - close)) ** 3
-            scores.append(float((0.1 + votes @ self.toxic[near]) / (1 + votes.sum())))
-        return scores
+            nearest = near[np.lexsort((near, -close))[:EVIDENCE]]
+            yield float((0.1 + votes @ self.toxic[near]) / (1 + votes.sum())), nearest
+
+    def chances(self, shares: np.ndarray) -> np.ndarray:
+        slope, offset = self.curve
+        return 1 / (1 + np.exp(-(slope * np.log(shares / (1 - shares)) + offset)))
+
+    def calibrate(self, texts: pa.RecordBatch, own: np.ndarray) -> None:
+        """Fit ``curve``, a logistic one, to examples scored without themselves."""
+        toxic = self.toxic[own]
+        if not 0 < toxic.sum() < len(toxic):
+            return
+        shares = np.array([share for share, _ in self.votes(texts, own)])
+        x = np.column_stack([np.log(shares / (1 - shares)), np.ones(len(shares))])
+        # Slightly softened labels keep the curve finite where the classes are apart.
+        wanted, curve = np.where(toxic == 1, 0.99, 0.01), np.array([1.0, 0.0])
+        for _ in range(50):
+            chance = 1 / (1 + np.exp(-x @ curve))
+            slopes = (x * (chance * (1 - chance))[:, None]).T @ x + 0.1 * np.eye(2)
+            curve = curve - np.clip(np.linalg.solve(slopes, x.T @ (chance - wanted) + 0.1 * (curve - [1.0, 0.0])), -1, 1)
+        self.curve = max(float(curve[0]), 0.1), float(curve[1])
 
 
 def score_toxicity(
     documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_examples: int = MAX_EXAMPLES
 ) -> DataFrame:
-    """``id_col`` and ``score`` (0 to 1, higher: likelier toxic) per document.
+    """``id_col``, ``score`` (0 to 1, higher: likelier toxic) and ``evidence`` (the
+    ids of the nearest examples, closest first) per document.
 
     ``labels`` holds ``id_col`` and ``toxic`` (0 or 1; NULL rows are unused)
     of the documents to learn from. Scores depend on the text alone: equal
@@ -262,41 +322,38 @@ def score_toxicity(
         .limit(max_examples)
     )
     texts = documents.select(id_col, text_col)
-    examples = materialize(texts.join(F.broadcast(chosen), id_col).select(text_col, "toxic"), "examples")
+    examples = materialize(texts.join(F.broadcast(chosen), id_col).select(id_col, text_col, "toxic"), "examples")
     words, telling = example_words(examples, text_col), telling_terms(examples, text_col)
     terms = context.broadcast((words, telling))
 
     counted = materialize(term_counts(texts, terms, text_col), "terms")
-    frequency = np.zeros(len(words) + len(telling))
-    held = counted.select(F.explode("term_ids").alias("term")).groupBy("term").count().toArrow()
-    frequency[held["term"].to_numpy()] = held["count"].to_numpy()
+    frequency = term_frequencies(counted, len(words) + len(telling))
     idf = np.log((counted.count() + 1) / (frequency + 1)) + 1
 
-    labelled = term_counts(examples, terms, text_col).toArrow()
-    packed = pa.BufferOutputStream()
-    with pa.ipc.new_stream(packed, labelled.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-        stream.write_table(labelled)
-    index = context.broadcast((idf, len(words), packed.getvalue().to_pybytes()))
+    labelled = term_counts(examples, terms, text_col).orderBy(F.xxhash64(id_col), "toxic").toArrow().combine_chunks()
+    batch = labelled.to_batches()[0] if labelled.num_rows else pa.RecordBatch.from_pylist([], labelled.schema)
+    built = ExampleIndex(idf, len(words), batch)
+    built.calibrate(batch.slice(0, CALIBRATION), np.arange(min(CALIBRATION, batch.num_rows)))
+    built.__dict__.pop("dense", None)  # made again in each worker rather than sent
+    index = context.broadcast(built)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nearest = example_index(index)
+        known = in_worker(ExampleIndex.itself, index)
         for batch in batches:
-            scores = nearest.scores(batch)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], names=[id_col, "score"])
-
-    schema = counted.select(id_col, F.lit(0.0).alias("score")).schema
+            if len(known.toxic):
+                shares, nearest = zip(*known.votes(batch)) if batch.num_rows else ((), ())
+                scores = known.chances(np.array(shares, dtype=float))
+            else:
+                scores, nearest = np.full(batch.num_rows, 0.1), [np.zeros(0, dtype=np.int64)] * batch.num_rows
+            ends = np.cumsum([0, *map(len, nearest)])
+            named = known.names.take(pa.array(np.concatenate([np.zeros(0, dtype=np.int64), *nearest])))
+            evidence = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), named)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores), evidence], names=[id_col, "score", "evidence"])
+
+    schema = counted.select(id_col, F.lit(0.0).alias("score"), F.array(id_col).alias("evidence")).schema
     return counted.select(id_col, "term_ids", "term_n", "other").mapInArrow(score, schema)
 
 
-@lru_cache(maxsize=1)
-def example_index(examples) -> ExampleIndex:
-    """One index per Python worker, built from the broadcast examples, which
-    travel compressed because every executor keeps copies on its disk."""
-    idf, words, packed = examples.value
-    table = pa.ipc.open_stream(packed).read_all().combine_chunks()
-    return ExampleIndex(idf, words, table.to_batches()[0] if table.num_rows else pa.RecordBatch.from_pylist([], table.schema))
-
-
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labels.
 
@@ -306,4 +363,4 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = load(spark, base_dir, "labels").where(~held_out)
     scored = score_toxicity(load(spark, base_dir, "documents"), labels)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "evidence")

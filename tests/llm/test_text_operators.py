@@ -6,12 +6,14 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm.decontamination import contained_items, without_items
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.personal_data import find_personal_data, redact
-from quarry.llm.toxicity import score_toxicity
+from quarry.llm.toxicity import BACKGROUND, EVIDENCE, NEIGHBOURS, TELLING, ExampleIndex, score_toxicity
 from quarry.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, spans string"
@@ -182,3 +184,35 @@ def test_toxicity_without_labels_or_documents(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert [r["score"] for r in score_toxicity(table(spark, [(1, "text")]), none).collect()] == [0.1]
     assert score_toxicity(table(spark, []), none).collect() == []
+
+
+def test_votes_equal_a_plain_cosine_and_vote():
+    draw = np.random.default_rng(3)
+    words, terms, idf = 300, 320, draw.uniform(1, 6, 320)
+
+    def made_up(count):
+        held = [np.sort(draw.choice(terms, draw.integers(30, 60), replace=False)) for _ in range(count)]
+        times = [draw.integers(1, 9, len(h)) for h in held]
+        columns = [pa.array(range(count)), pa.array(held, pa.list_(pa.int32())), pa.array(times, pa.list_(pa.int32()))]
+        columns += [pa.array(draw.uniform(0, 50, count)), pa.array(draw.integers(0, 2, count), pa.int32())]
+        return pa.RecordBatch.from_arrays(columns, names=["doc_id", "term_ids", "term_n", "other", "toxic"])
+
+    def vector(row):
+        """All words, scaled to a square length of 1 - TELLING, then telling terms and background, to TELLING."""
+        full = np.zeros(terms + 1)
+        full[row["term_ids"]] = (1 + np.log(np.array(row["term_n"], dtype=float))) * idf[row["term_ids"]] if row["term_ids"] else 0
+        full[-1] = BACKGROUND * idf.max()
+        plain = np.sqrt((full[:words] ** 2).sum() + row["other"] * idf.max() ** 2) or 1
+        full[:words] *= np.sqrt(1 - TELLING) / plain
+        full[words:] *= np.sqrt(TELLING) / np.linalg.norm(full[words:])
+        return full
+
+    examples, texts = made_up(200), made_up(90)
+    known = np.stack([vector(row) for row in examples.to_pylist()])
+    toxic = examples["toxic"].to_numpy()
+    for row, (share, nearest) in zip(texts.to_pylist(), ExampleIndex(idf, words, examples).votes(texts)):
+        cosines = known @ vector(row)
+        near = np.argsort(-cosines)[:NEIGHBOURS]
+        votes = (cosines[near] / (1.05 - cosines[near])) ** 3
+        assert share == pytest.approx((0.1 + votes @ toxic[near]) / (1 + votes.sum()), abs=1e-3)
+        assert cosines[nearest] == pytest.approx(cosines[near[:EVIDENCE]], abs=2e-5)
