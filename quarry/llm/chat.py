@@ -11,8 +11,10 @@ rows, one per turn, so that even a very long one never has to fit one row.
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -61,6 +63,10 @@ LAYOUTS = (
     ),
 )
 
+# Spark's JSON parser refuses longer texts; records beyond this are read in Python.
+LONG_RECORD = 20_000_000
+TURN_SCHEMA = "conv_id long, turn long, part int, role string, text string"
+
 # The markers: trained turns, all other turns.
 ANSWER, ANSWER_END, OTHER, OTHER_END = "<s>", "</s>", "[INST]", "[/INST]"
 MARKER = r"([<\[])(/?(?:s>|INST\]))"
@@ -78,14 +84,67 @@ def fingerprint(record: Column) -> Column:
     return F.sha2(F.regexp_replace(F.schema_of_variant(record), r": (?!OBJECT<|ARRAY<)[A-Z_]+(?:\([0-9, ]*\))?", ""), 256)
 
 
+def shape_of(value: Any) -> Shape:
+    """The nesting of a record read by ``json``, as in ``Layout.fields``."""
+    if isinstance(value, dict):
+        return {name: shape_of(part) for name, part in value.items()}
+    return [shape_of(value[0]) if value else None] if isinstance(value, list) else None
+
+
+def turns_of(record: str, layouts: tuple[Layout, ...]) -> list[tuple]:
+    """The turns of one record by the same mappings; none if no layout describes it."""
+    try:
+        value = json.loads(record)
+    except ValueError:
+        return []
+    layout = next((each for each in layouts if each.fields == shape_of(value)), None)
+    if layout is None:
+        return []
+
+    def at(path: str) -> Any:
+        found = value
+        for name in path.split(".")[1:]:
+            found = found[name]
+        return found
+
+    def turn(role: Any, text: Any) -> tuple[str, str]:
+        role, text = ("" if part is None else part if isinstance(part, str) else json.dumps(part) for part in (role, text))
+        return dict(layout.names).get(role, role), text
+
+    if layout.each:
+        (role, text), = layout.turns
+        turns = [turn(row[role], row[text]) for row in at(layout.each)]
+    else:
+        turns = [turn(at(role) if role.startswith("$") else role, at(text)) for role, text in layout.turns]
+    place = [None if number is None else int(number) for number in (at(layout.conversation), at(layout.turn))]
+    return [(*place, part, *each) for part, each in enumerate(turns)]
+
+
+def long_turns(records: DataFrame, record_col: str, layouts: tuple[Layout, ...]) -> DataFrame:
+    """``canonical_turns`` of the records that are too long for Spark's JSON parser."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = [field.split()[0] for field in TURN_SCHEMA.split(", ")]
+        types = [pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.string()]
+        for batch in batches:
+            for record in batch.column(0):
+                rows = turns_of(record.as_py(), layouts)
+                columns = zip(*rows) if rows else ((),) * len(names)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+
+    return records.where(F.length(record_col) > LONG_RECORD).select(record_col).mapInArrow(read, TURN_SCHEMA)
+
+
 def canonical_turns(records: DataFrame, record_col: str = "record", layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """``conv_id``, ``turn``, ``part``, ``role`` and ``text`` of every turn.
 
     ``record_col`` holds JSON text. ``part`` numbers the turns of one record.
     Missing roles and texts are empty. Records that are no JSON or have an
-    unknown layout are left out; ``unknown_records`` returns them.
+    unknown layout are left out; ``unknown_records`` returns them. Texts may have
+    any length.
     """
-    parsed = records.select(F.try_parse_json(record_col).alias("r")).withColumn("print", fingerprint(F.col("r")))
+    short = F.coalesce(F.length(record_col), F.lit(0)) <= LONG_RECORD
+    parsed = records.where(short).select(F.try_parse_json(record_col).alias("r")).withColumn("print", fingerprint(F.col("r")))
 
     def value(path: str, kind: str = "string") -> Column:
         return F.try_variant_get("r", path, kind)
@@ -111,14 +170,21 @@ def canonical_turns(records: DataFrame, record_col: str = "record", layouts: tup
         known = F.col("print") == hashlib.sha256(spelled(layout.fields).encode()).hexdigest()
         chosen = F.when(known, mapped).otherwise(chosen)
     found = parsed.select(chosen.alias("c")).where(F.col("c").isNotNull())
-    return found.select("c.conv_id", "c.turn", F.posexplode("c.turns").alias("part", "t")).select("conv_id", "turn", "part", "t.role", "t.text")
+    turns_found = found.select("c.conv_id", "c.turn", F.posexplode("c.turns").alias("part", "t")).select("conv_id", "turn", "part", "t.role", "t.text")
+    return turns_found.unionAll(long_turns(records, record_col, layouts))
 
 
 def unknown_records(records: DataFrame, record_col: str = "record", layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """The records that no layout describes, NULL and broken JSON included."""
     known = [hashlib.sha256(spelled(layout.fields).encode()).hexdigest() for layout in layouts]
     mapped = fingerprint(F.try_parse_json(record_col)).isin(known)
-    return records.where(~F.coalesce(mapped, F.lit(False)))
+
+    @F.udf("boolean", useArrow=True)
+    def described(record: str) -> bool:
+        return bool(turns_of(record, layouts))
+
+    long = F.length(record_col) > LONG_RECORD
+    return records.where(~F.coalesce(F.when(long, described(F.when(long, F.col(record_col)).otherwise("0"))).otherwise(mapped), F.lit(False)))
 
 
 def escaped(text: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
 import json
 
 import numpy as np
@@ -93,6 +94,28 @@ def test_layouts_become_canonical_turns(spark):
     assert conversation_digests(records.limit(0)).collect() == []
 
 
+def test_long_records_are_read_like_short_ones(spark, monkeypatch):
+    records = spark.createDataFrame([(json.dumps(r),) for r in RECORDS] + [(u,) for u in UNKNOWN], "record string")
+    turns, left = (sorted(map(str, df.collect())) for df in (canonical_turns(records), unknown_records(records)))
+    monkeypatch.setattr("quarry.llm.chat.LONG_RECORD", 1)
+    assert sorted(map(str, canonical_turns(records).collect())) == turns
+    assert sorted(map(str, unknown_records(records).collect())) == left
+
+
+def test_a_turn_beyond_the_limit_of_the_json_parser(spark):
+    """Made-up chat: one answer of 20,000,001 characters next to a short question."""
+    answer = F.repeat(F.when(F.col("id") >= 0, "a\\<s>b"), 20_000_001 // 6 + 1).substr(1, 20_000_001)
+    turns = spark.range(2).select(
+        F.lit(7).alias("conv_id"), F.col("id").alias("turn"), F.when(F.col("id") == 0, "user").otherwise("assistant").alias("role"),
+        F.when(F.col("id") == 0, "why?").otherwise(answer).alias("text"),
+    )
+    text = ("a\\<s>b" * 3_333_334)[:20_000_001]
+    (found,) = conversation_digests(turns.select(F.to_json(F.struct("*")).alias("record"))).collect()
+    assert (found["n_turns"], found["loss_chars"]) == (2, 20_000_001)
+    assert found["loss_sha256"] == hashlib.sha256(text.encode()).hexdigest()
+    assert found["turns_sha256"] == hashlib.sha256(f"user\nwhy?\nassistant\n{text}\n".encode()).hexdigest()
+
+
 def test_top_k_matches_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = draw.integers(-9, 9, (700, 6))
