@@ -7,11 +7,15 @@ fill a sequence") is solved by column generation: the duals price each
 length, and a knapsack dynamic program finds the best new pattern. Whole
 multiples of the patterns are kept, the few pieces left over are packed
 greedily, and pieces, ranked within their length, take the places that the
-patterns hold for them.
+patterns hold for them. Short pieces are planned in bundles of one length that
+need no rounding, so a table of very short texts leaves no padding either.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict, deque
+from math import gcd
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +29,8 @@ SEQUENCE_TOKENS = 1024
 # Lengths are rounded up to multiples of this for planning, which costs at
 # most this many tokens per piece and keeps the linear program small.
 LENGTH_STEP = 8
+# Pieces of up to this many tokens are bundled.
+SHORT_TOKENS = 64
 # The linear program stops this close to its optimum.
 OPTIMALITY_GAP = 5e-4
 
@@ -105,6 +111,50 @@ def filling_patterns(counts: dict[int, int], capacity: int) -> list[tuple[Patter
     return plan
 
 
+def planned_places(counts: dict[int, int], capacity: int, step: int) -> list[tuple[int, int, int, int, int]]:
+    """Which pieces of each class go where: class, first and end rank in it,
+    pieces per sequence, first sequence.
+
+    ``counts`` has the pieces of each class: lengths up to ``SHORT_TOKENS``, and
+    above it ``SHORT_TOKENS`` plus the length in whole steps, rounded up.
+    """
+    waiting: dict[int, deque] = defaultdict(deque)  # by size in steps: class, pieces per bundle, bundles
+    for kind, n in sorted(counts.items()):
+        if kind > SHORT_TOKENS:
+            waiting[kind - SHORT_TOKENS].append([kind, 1, n])
+            continue
+        bundle = step // gcd(kind, step)
+        if bundle * kind > capacity:
+            bundle = n + 1
+        elif n >= bundle:
+            waiting[bundle * kind // step].append([kind, bundle, n // bundle])
+        if n % bundle:
+            waiting[-(-kind // step)].append([kind, 1, n % bundle])
+
+    places, ranks, sequence = [], dict.fromkeys(counts, 0), 0
+    sizes = {size: sum(n for _, _, n in held) for size, held in waiting.items()}
+    for pattern, times in filling_patterns(sizes, capacity // step):
+        for size, each in pattern.items():
+            done, missing = 0, each  # whole sequences, and bundles that the next one still lacks
+            while done < times:
+                kind, bundle, n = waiting[size][0]
+                whole = min(times - done, n // each) if missing == each else 0
+                taken = whole * each or min(missing, n)
+                places.append((kind, ranks[kind], ranks[kind] + taken * bundle, (each if whole else taken) * bundle, sequence + done))
+                ranks[kind] += taken * bundle
+                waiting[size][0][2] -= taken
+                if taken == n:
+                    waiting[size].popleft()
+                if whole:
+                    done += whole
+                else:
+                    missing -= taken
+                    if not missing:
+                        done, missing = done + 1, each
+        sequence += times
+    return places
+
+
 def pack(pieces: DataFrame, order: list[str], length_col: str = "length", capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, their place in sequences
     of at most ``capacity`` tokens, gapless from 0.
@@ -116,24 +166,24 @@ def pack(pieces: DataFrame, order: list[str], length_col: str = "length", capaci
     read twice, so pass a stored table.
     """
     step = LENGTH_STEP if capacity % LENGTH_STEP == 0 else 1
-    units = F.ceil(F.col(length_col) / step).cast("int")
-    counts = {row["size"]: row["count"] for row in pieces.groupBy(units.alias("size")).count().collect()}
-    if counts and not 1 <= min(counts) <= max(counts) <= capacity // step:
-        raise ValueError(f"piece lengths must lie between 1 and {capacity}")
 
-    places, sequence = [], 0
-    following = dict(zip(sorted(counts), np.cumsum([0, *(counts[size] for size in sorted(counts))]).tolist()))
-    for pattern, times in filling_patterns(counts, capacity // step):
-        for size, each in pattern.items():
-            places.append((size, following[size], following[size] + each * times, each, sequence))
-            following[size] += each * times
-        sequence += times
+    def kind(length: Column) -> Column:
+        return F.when(length <= SHORT_TOKENS, length).otherwise(F.ceil(length / step) + SHORT_TOKENS).cast("int")
+
+    held = pieces.groupBy(kind(F.col(length_col)).alias("kind")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(length_col).alias("least"), F.max(length_col).alias("most")
+    ).collect()
+    if any(row["least"] is None or not 1 <= row["least"] <= row["most"] <= capacity for row in held):
+        raise ValueError(f"piece lengths must lie between 1 and {capacity}")
+    counts = {row["kind"]: row["n"] for row in held}
+    firsts = dict(zip(sorted(counts), np.cumsum([0, *(counts[k] for k in sorted(counts))]).tolist()))
+    places = [(k, firsts[k] + a, firsts[k] + b, each, s) for k, a, b, each, s in planned_places(counts, capacity, step)]
     # A few rows per length and pattern; their number does not depend on that of the pieces.
-    spans = pieces.sparkSession.createDataFrame(places, "size int, from long, to long, each int, sequence long")
+    spans = pieces.sparkSession.createDataFrame(places, "kind int, from long, to long, each int, sequence long")
 
-    ranked = with_prefix_sums(pieces, [units, *map(F.col, order)], F.col(length_col))
-    # Sizes follow each other in rank order, so the rank alone finds the span; the size makes it a hash join.
-    own = F.ceil(F.col("weight") / step) == F.col("size")
+    ranked = with_prefix_sums(pieces, [kind(F.col(length_col)), *map(F.col, order)], F.col(length_col))
+    # Classes follow each other in rank order, so the rank alone finds the span; the class makes it a hash join.
+    own = kind(F.col("weight")) == F.col("kind")
     placed = ranked.join(F.broadcast(spans), own & (F.col("rank") >= F.col("from")) & (F.col("rank") < F.col("to")))
     sequence = F.col("sequence") + F.floor((F.col("rank") - F.col("from")) / F.col("each"))
     earlier = Window.partitionBy("sequence_id").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quarry.llm.packing import filling_patterns, pack, packed_documents
+from quarry.llm.packing import SHORT_TOKENS, filling_patterns, pack, packed_documents, planned_places
 from quarry.llm.sharding import balanced_shards
 from quarry.llm.token_files import best_fit_decreasing, token_matrix
 from quarry.llm.tokens import SPECIAL_TOKEN, Encoder, token_pieces
@@ -93,6 +93,34 @@ def test_packed_pieces_are_whole_and_gapless(documents):
         assert [at for at, _ in sorted(pieces)] == ends[:-1].tolist() and ends[-1] <= 1024
 
 
+@given(st.dictionaries(st.integers(1, 1024), st.integers(1, 3000), max_size=30), st.sampled_from([64, 200, 1024]))
+@settings(max_examples=40, deadline=None)
+def test_planned_places_hold_every_piece_once(lengths, capacity):
+    counts = {}
+    for length, n in lengths.items():
+        if length <= capacity:
+            kind = length if length <= SHORT_TOKENS else SHORT_TOKENS + -(-length // 8)
+            counts[kind] = counts.get(kind, 0) + n
+    seen, room = {kind: [] for kind in counts}, {}
+    for kind, first, end, each, sequence in planned_places(counts, capacity, 8):
+        seen[kind].append((first, end))
+        assert (end - first) % each == 0
+        for i in range((end - first) // each):
+            size = kind if kind <= SHORT_TOKENS else 8 * (kind - SHORT_TOKENS)
+            room[sequence + i] = room.get(sequence + i, 0) + each * size
+    for kind, spans in seen.items():
+        ends = [0, *(end for _, end in sorted(spans))]
+        assert [first for first, _ in sorted(spans)] == ends[:-1] and ends[-1] == counts[kind]
+    assert max(room.values(), default=0) <= capacity and sorted(room) == list(range(len(room)))
+
+
+def test_very_short_pieces_leave_little_padding(spark):
+    lengths = F.when(F.col("id") % 3 == 0, 1).when(F.col("id") % 3 == 1, 3).otherwise(13)
+    pieces = spark.range(30_000).select(F.col("id").alias("doc_id"), lengths.cast("long").alias("length"))
+    packed = pack(pieces, ["doc_id"]).agg(F.sum("length"), F.max("sequence_id") + 1, F.count(F.lit(1))).first()
+    assert packed[2] == 30_000 and packed[0] > 0.99 * 1024 * packed[1]
+
+
 def test_packing_refuses_long_pieces_and_takes_empty_tables(spark, documents):
     assert packed_documents(documents.limit(0)).collect() == []
     with pytest.raises(ValueError):
