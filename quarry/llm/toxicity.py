@@ -18,11 +18,11 @@ are scored without themselves.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import cached_property, lru_cache
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -143,10 +143,9 @@ def term_places(terms: tuple[list[str], list[str]]) -> tuple[dict[str, int], dic
 
 
 @lru_cache(maxsize=1)
-def in_worker(make: Callable, shared: Broadcast) -> Any:
-    """What ``make`` derives from a broadcast value, once per Python worker. Only
-    the last one is held, so scoring does not keep the dictionary of words."""
-    return make(shared.value)
+def places_in_worker(terms: Broadcast) -> tuple[dict[str, int], dict[str, int], set[str]]:
+    """``term_places`` of the broadcast terms, once per Python worker."""
+    return term_places(terms.value)
 
 
 def term_counts(documents: DataFrame, terms, text_col: str = "text") -> DataFrame:
@@ -158,7 +157,7 @@ def term_counts(documents: DataFrame, terms, text_col: str = "text") -> DataFram
     schema = documents.select(*kept, *lists, F.lit(0.0).alias("other")).schema
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, marks, heads = in_worker(term_places, terms)
+        places, marks, heads = places_in_worker(terms)
         for batch in batches:
             ids, counts, others = [], [], []
             for text in batch.column(len(kept)):
@@ -231,9 +230,6 @@ class ExampleIndex:
             dense[slot, self.rows[a:b]] = self.weights[a:b]
         return dense
 
-    def itself(self) -> ExampleIndex:
-        return self
-
     def vectors(self, texts: pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarray]]:
         """Terms and weights of each text's unit vector. Words that no example
         holds count as the rarest; the last term is the background."""
@@ -244,7 +240,7 @@ class ExampleIndex:
             plain, telling = weights[:split], np.append(weights[split:], BACKGROUND * self.rarest)
             length = (plain @ plain + other * self.rarest**2) ** 0.5 or 1.0
             parts = [plain * ((1 - TELLING) ** 0.5 / length), telling * (TELLING / (telling @ telling)) ** 0.5]
-            found.append((np.append(ids, len(self.idf)), np.concatenate(parts)))
+            found.append((np.append(ids, np.int32(len(self.idf))), np.concatenate(parts)))
         return found
 
     def cosines(self, texts: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -330,23 +326,34 @@ def score_toxicity(
     frequency = term_frequencies(counted, len(words) + len(telling))
     idf = np.log((counted.count() + 1) / (frequency + 1)) + 1
 
-    labelled = term_counts(examples, terms, text_col).orderBy(F.xxhash64(id_col), "toxic").toArrow().combine_chunks()
-    batch = labelled.to_batches()[0] if labelled.num_rows else pa.RecordBatch.from_pylist([], labelled.schema)
-    built = ExampleIndex(idf, len(words), batch)
-    built.calibrate(batch.slice(0, CALIBRATION), np.arange(min(CALIBRATION, batch.num_rows)))
-    built.__dict__.pop("dense", None)  # made again in each worker rather than sent
-    index = context.broadcast(built)
+    known_words = len(words)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if any(batch.num_rows for batch in held):
+            batch = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+            built = ExampleIndex(idf, known_words, batch)
+            built.calibrate(batch.slice(0, CALIBRATION), np.arange(min(CALIBRATION, batch.num_rows)))
+            built.__dict__.pop("dense", None)  # made again in each worker rather than sent
+            yield pa.RecordBatch.from_pydict({"index": [pickle.dumps(built)]})
+
+    # One task for the bounded set of examples, so the driver never holds more than the finished index.
+    labelled = term_counts(examples, terms, text_col).repartition(1).sortWithinPartitions(F.xxhash64(id_col), "toxic")
+    found = labelled.mapInArrow(build, "index binary").first()
+    index = context.broadcast(pickle.loads(found["index"]) if found else None)
+    del found
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = in_worker(ExampleIndex.itself, index)
+        places_in_worker.cache_clear()  # the dictionary of words is not needed any more
+        known = index.value
         for batch in batches:
-            if len(known.toxic):
+            if known:
                 shares, nearest = zip(*known.votes(batch)) if batch.num_rows else ((), ())
                 scores = known.chances(np.array(shares, dtype=float))
             else:
                 scores, nearest = np.full(batch.num_rows, 0.1), [np.zeros(0, dtype=np.int64)] * batch.num_rows
             ends = np.cumsum([0, *map(len, nearest)])
-            named = known.names.take(pa.array(np.concatenate([np.zeros(0, dtype=np.int64), *nearest])))
+            named = (known.names if known else batch.column(0)).take(pa.array(np.concatenate([np.zeros(0, dtype=np.int64), *nearest])))
             evidence = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), named)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores), evidence], names=[id_col, "score", "evidence"])
 
