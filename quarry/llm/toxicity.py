@@ -10,9 +10,9 @@ frequencies are counted over the whole corpus. The nearest examples by exact
 cosine vote, the closer the stronger, so that a copy of an example outvotes
 examples that are only written in the same language.
 
-The words of the examples and their index are the only broadcast data;
-``MAX_EXAMPLES`` bounds them. The index is built once, as flat arrays. Each text is
-read once for its terms. Votes become chances by a curve fitted on examples that
+The words of the examples are the only broadcast data; ``MAX_EXAMPLES`` bounds
+them. Their index is built once, as flat arrays, and read from shared storage. Each
+text is read once for its terms. Votes become chances by a curve fitted on examples that
 are scored without themselves.
 """
 
@@ -26,6 +26,7 @@ from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs, parquet
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -299,6 +300,18 @@ class ExampleIndex:
         self.curve = max(float(curve[0]), 0.1), float(curve[1])
 
 
+@lru_cache(maxsize=1)
+def stored_index(files: tuple[str, ...]) -> ExampleIndex | None:
+    """The index that ``files`` in shared storage hold, once per Python worker;
+    None if there were no examples."""
+    for path in files:
+        store, name = fs.FileSystem.from_uri(path)
+        table = parquet.read_table(name, filesystem=store)
+        if table.num_rows:
+            return pickle.loads(table["index"][0].as_buffer())
+    return None
+
+
 def score_toxicity(
     documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_examples: int = MAX_EXAMPLES
 ) -> DataFrame:
@@ -337,15 +350,13 @@ def score_toxicity(
             built.__dict__.pop("dense", None)  # made again in each worker rather than sent
             yield pa.RecordBatch.from_pydict({"index": [pickle.dumps(built)]})
 
-    # One task for the bounded set of examples, so the driver never holds more than the finished index.
+    # One task for the bounded set of examples; its index goes through shared storage, not through the driver.
     labelled = term_counts(examples, terms, text_col).repartition(1).sortWithinPartitions(F.xxhash64(id_col), "toxic")
-    found = labelled.mapInArrow(build, "index binary").first()
-    index = context.broadcast(pickle.loads(found["index"]) if found else None)
-    del found
+    files = materialize(labelled.mapInArrow(build, "index binary"), "index").inputFiles()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places_in_worker.cache_clear()  # the dictionary of words is not needed any more
-        known = index.value
+        known = stored_index(tuple(files))
         for batch in batches:
             if known:
                 shares, nearest = zip(*known.votes(batch)) if batch.num_rows else ((), ())
