@@ -128,5 +128,12 @@ def test_alignment_equals_a_plain_version(documents, monkeypatch, block_bytes):
     assert {r[0] for r in found if r[1] == 0} == {2, 3, 7}
 
 
+def test_alignment_bounds_the_blocks_of_a_task(spark, monkeypatch):
+    monkeypatch.setattr("quarry.llm.token_alignment.BLOCK_BYTES", 1)  # every document is a block
+    texts = spark.range(400).selectExpr("id AS doc_id", "concat('text number ', id) AS text")
+    rows = align_tokens(texts).rdd.glom().map(len).collect()
+    assert sum(rows) == 400 and max(rows) <= 3 * 16
+
+
 def test_alignment_of_an_empty_table(documents):
     assert align_tokens(documents.limit(0)).collect() == []
