@@ -72,33 +72,28 @@ def align_pairs(
 
     ``daily`` holds one row per ``(key, date)``. A plain self-join on the
     date would send all of one day's keys to one task, and a day on which
-    most keys trade would then do most of the quadratic work alone. Keys are
-    therefore hashed into ``buckets`` groups and the join key is
-    ``(date, bucket_a, bucket_b)`` with ``bucket_a <= bucket_b``: each row is
-    copied to the bucket pairs it belongs to, every pair of keys meets in
-    exactly one of them, and one day's work splits into
-    ``buckets * (buckets + 1) / 2`` tasks.
+    most keys trade would then do most of the quadratic work alone. The first
+    keys of the pairs are therefore hashed into ``buckets`` groups, and each
+    group meets its own copy of the day's rows.
+
+    The result has a row per pair and day, far more than ``daily``. Both sides
+    are sorted by key, so its rows come in long runs of the same first key and
+    value, followed by the same second ones; stored in columns, these take a
+    fraction of the room that unordered pairs need.
     """
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
-    left = daily.select(
-        F.col(key).alias("_ka"), F.col(date).alias("_d"), F.col(value).alias("_va"), bucket.alias("_ba")
-    ).withColumn("_bb", F.explode(F.sequence(F.col("_ba"), F.lit(buckets - 1).cast("long"))))
-    right = daily.select(
-        F.col(key).alias("_kb"), F.col(date).alias("_e"), F.col(value).alias("_vb"), bucket.alias("_hb")
-    ).withColumn("_ha", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_hb"))))
-    cond = (
-        (F.col("_d") == F.col("_e"))
-        & (F.col("_ba") == F.col("_ha"))
-        & (F.col("_bb") == F.col("_hb"))
-        & ((F.col("_ba") < F.col("_bb")) | (F.col("_ka") < F.col("_kb")))
-    )
-    a_first = F.col("_ka") < F.col("_kb")
-    return left.join(right, cond).select(
-        F.when(a_first, F.col("_ka")).otherwise(F.col("_kb")).alias(names[0]),
-        F.when(a_first, F.col("_kb")).otherwise(F.col("_ka")).alias(names[1]),
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
+    left = daily.select(F.col(date).alias("_d"), bucket.alias("_ba"), F.col(key).alias("_ka"), F.col(value).alias("_va"))
+    right = daily.select(F.col(date).alias("_e"), every.alias("_bb"), F.col(key).alias("_kb"), F.col(value).alias("_vb"))
+    left = left.repartition("_d", "_ba").sortWithinPartitions("_d", "_ba", "_ka")
+    right = right.repartition("_e", "_bb").sortWithinPartitions("_e", "_bb", "_kb")
+    cond = (F.col("_d") == F.col("_e")) & (F.col("_ba") == F.col("_bb")) & (F.col("_ka") < F.col("_kb"))
+    return left.hint("merge").join(right, cond).select(
+        F.col("_ka").alias(names[0]),
+        F.col("_kb").alias(names[1]),
         F.col("_d").alias(date),
-        F.when(a_first, F.col("_va")).otherwise(F.col("_vb")).alias(values[0]),
-        F.when(a_first, F.col("_vb")).otherwise(F.col("_va")).alias(values[1]),
+        F.col("_va").alias(values[0]),
+        F.col("_vb").alias(values[1]),
     )
 
 

@@ -7,7 +7,7 @@ Every report reads only complete rows. Day-over-day work joins on
 matrices of each pair of blocks, slice of days by slice of days (see
 ``pair_correlation_blocked``), so no aligned pair rows are shuffled;
 the aligned rows themselves, when asked for, come from a join on the date
-and hash-bucket pair (see ``align_pairs``), so a busy day is split too.
+and a group of first tickers (see ``align_pairs``), so a busy day is split too.
 """
 
 from __future__ import annotations

@@ -197,6 +197,17 @@ def test_bucketed_pair_alignment_equals_plain_self_join(spark, buckets):
     assert len(got) == 40 * 39 // 2 + sum(len(range(d, 40, 7)) * (len(range(d, 40, 7)) - 1) // 2 for d in range(1, 6))
 
 
+def test_aligned_pairs_come_in_runs_of_the_same_first_key(spark):
+    from quarry.operators.series import align_pairs
+
+    rows = [(f"T{i:02d}", dt.date(2021, 1, 1 + d), float(i * d)) for d in range(5) for i in range(40)]
+    daily = spark.createDataFrame(rows, "name string, trade_date date, close double")
+    parts = align_pairs(daily, "name", "trade_date", "close").rdd.map(lambda r: (r[2], r[0], r[1])).glom().collect()
+    runs = [here[:2] for part in parts for before, here in zip([(None,) * 3, *part], part) if here[:2] != before[:2]]
+    assert len(runs) == len(set(runs)) == 5 * 39
+    assert all(a[2] < b[2] for part in parts for a, b in zip(part, part[1:]) if a[:2] == b[:2])
+
+
 @pytest.mark.parametrize(("block_size", "slice_days"), [(1, 1024), (3, 4), (7, 1), (256, 10), (256, 1024)])
 def test_blocked_correlation_equals_aligned_moments(spark, block_size, slice_days):
     import random
