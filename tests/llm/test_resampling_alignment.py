@@ -5,8 +5,11 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import subprocess
+import sys
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -135,5 +138,23 @@ def test_alignment_bounds_the_blocks_of_a_task(spark, monkeypatch):
     assert sum(rows) == 400 and max(rows) <= 3 * 16
 
 
+def test_alignment_keeps_workers_small():
+    """Short texts need neither pandas nor the full description of a vocabulary."""
+    code = """
+import sys
+import pyarrow as pa
+from quarry.llm import token_alignment
+from quarry.llm.token_alignment import AlignedBatch, vocabularies
+
+known = vocabularies()
+batch = AlignedBatch([known.encode("The river runs to the sea."), known.encode(None)], known.length_a, known.length_b)
+assert len(batch.links()[0]) and len(list(batch.spelled())) == 2
+token_alignment.list_column(batch.a, "int64"), token_alignment.bytes_column([b"x"], pa.binary())
+print([name for name in ("pandas", "tokenizers") if name in sys.modules])
+"""
+    done = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True, cwd=Path(__file__).parents[2])
+    assert done.stdout.strip() == "[]"
+
+
 def test_alignment_of_an_empty_table(documents):
     assert align_tokens(documents.limit(0)).collect() == []
