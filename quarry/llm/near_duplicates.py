@@ -3,8 +3,9 @@
 Texts with equal shingle sets are joined first and stand for each other. The
 remaining sets are branched into the nodes of independent random trees: a node
 gathers the sets that share its minwise tokens, and a node that is still too
-large is branched again by tokens that its own path selects. Small nodes are
-compared exhaustively on short sketches. Two sets with the wanted similarity
+large is branched again by tokens that its own path selects. Before that, the
+node's sets are compared with one of them, and those close to it stay behind: what
+is like them is like it as well. Small nodes are compared exhaustively on short sketches. Two sets with the wanted similarity
 meet in a given tree with a probability of at least 0.7, so ten trees miss about
 one such pair in a million.
 
@@ -96,7 +97,7 @@ def as_links(ids: np.ndarray, links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(ids[pairs[:, 0]]), pa.array(ids[pairs[:, 1]])], names=["a", "b"])
 
 
-def sketches(group: pa.Table, column: str = "sketch") -> np.ndarray:
+def sketches(group: pa.Table | pa.RecordBatch, column: str = "sketch") -> np.ndarray:
     return np.frombuffer(b"".join(group[column].to_pylist()), dtype=np.uint8).reshape(-1, SKETCH)
 
 
@@ -104,6 +105,14 @@ def likely_links(sets: DataFrame, similarity: float, node_size: int) -> DataFram
     """Links ``a``, ``b`` that connect all sets (``id``, ``sketch``, ``tokens``)
     which are likely to be similar."""
     enough = (similarity - SKETCH_MARGIN) * SKETCH
+    # Differences between sketches add up at most: a set with ``enough`` bytes in common
+    # with one that is ``close`` to a third has at least ``loose`` in common with the third.
+    close, loose = SKETCH - enough / 3, enough * 2 / 3
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            common = (sketches(batch) == sketches(batch, "lead_sketch")).sum(axis=1)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(common, pa.int64())], names=[*batch.schema.names[:5], "common"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches):
@@ -121,17 +130,26 @@ def likely_links(sets: DataFrame, similarity: float, node_size: int) -> DataFram
     nodes = sets.select(F.explode(roots).alias("node"), "id", "sketch", "tokens")
     small, links = [], []
     for level in range(1, LEVELS + 1):
-        large = materialize(nodes.groupBy("node").count().where(F.col("count") > node_size).select("node"), "nodes")
+        lead = F.min_by("id", F.xxhash64("node", "id")).alias("lead")
+        large = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("count"), lead).where(F.col("count") > node_size)
+        large = materialize(large.select("node", "lead"), "nodes")
         small.append(nodes.join(large, "node", "left_anti").select("node", "id", "sketch"))
         if large.isEmpty():
             break
-        nodes = nodes.join(large, "node", "left_semi")
         if level < LEVELS:
+            leads = large.join(sets.select(F.col("id").alias("lead"), F.col("sketch").alias("lead_sketch")), "lead")
+            led = nodes.join(leads, "node").select("node", "id", "sketch", "tokens", "lead", "lead_sketch")
+            led = led.mapInArrow(match, "node long, id long, sketch binary, tokens array<long>, lead long, common long")
+            led = materialize(led, "nodes")
+            # Looser links are needed only where other sets than the lead stay behind.
+            followed = led.where((F.col("common") >= close) & (F.col("id") != F.col("lead"))).select("node").distinct()
+            looser = led.where((F.col("common") >= loose) & (F.col("common") < enough)).join(followed, "node", "left_semi")
+            for part in (led.where(F.col("common") >= enough), looser):
+                links.append(part.select(F.col("id").alias("a"), F.col("lead").alias("b")))
             branches = F.transform(F.sequence(F.lit(1), F.lit(BRANCHES)), lambda b: child(F.col("node"), b))
-            nodes = materialize(nodes.select(F.explode(branches).alias("node"), "id", "sketch", "tokens"), "nodes")
+            nodes = led.where(F.col("common") < close).select(F.explode(branches).alias("node"), "id", "sketch", "tokens")
         else:  # sets that share this many tokens are one cluster
-            first = nodes.groupBy("node").agg(F.min("id").alias("b"))
-            links.append(nodes.join(first, "node").select(F.col("id").alias("a"), "b"))
+            links.append(nodes.join(large, "node").select(F.col("id").alias("a"), F.col("lead").alias("b")))
     for part in small:
         ordered = part.repartition("node").sortWithinPartitions("node", "id")
         links.append(ordered.mapInArrow(compare, "a long, b long"))

@@ -15,6 +15,7 @@ from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.personal_data import find_personal_data, redact
 from quarry.llm.toxicity import BACKGROUND, EVIDENCE, NEIGHBOURS, TELLING, ExampleIndex, score_toxicity
 from quarry.operators.components import connected_components
+from quarry.session import materialize
 
 SCHEMA = "doc_id long, text string, spans string"
 
@@ -71,6 +72,22 @@ def test_near_duplicates_match_all_pairs(spark, limits):
     assert found == components_by_hand(texts[:-1], 2)
 
 
+def test_large_groups_of_near_copies_are_not_copied_from_level_to_level(spark, monkeypatch):
+    words = [f"w{i}" for i in range(200)]
+    texts = [" ".join([*words[:i], f"new{i}", *words[i + 1 :]]) for i in range(200)]
+    held = []
+
+    def counted(df, label="step"):
+        found = materialize(df, label)
+        held.append(found.count() if label == "nodes" else 0)
+        return found
+
+    monkeypatch.setattr("quarry.llm.near_duplicates.materialize", counted)
+    rows = near_duplicates(table(spark, enumerate(texts)), width=2, node_size=20).collect()
+    assert len(rows) == 200 and len({r["component_id"] for r in rows}) == 1
+    assert sum(held) <= 15 * 200  # ten trees, and few sets beyond their first level
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates(table(spark, [])).collect() == []
 
