@@ -1,13 +1,14 @@
 """Near-duplicate documents: a set-similarity join by chosen paths.
 
 Texts with equal shingle sets are joined first and stand for each other. The
-remaining sets are branched into the nodes of independent random trees: a node
-gathers the sets that share its minwise tokens, and a node that is still too
-large is branched again by tokens that its own path selects. Before that, the
-node's sets are compared with one of them, and those close to it stay behind: what
-is like them is like it as well. Small nodes are compared exhaustively on short sketches. Two sets with the wanted similarity
-meet in a given tree with a probability of at least 0.7, so ten trees miss about
-one such pair in a million.
+remaining sets are dealt to the nodes of independent random trees: a node
+gathers the sets that share two minwise tokens, and sets that are alone in their
+node leave the tree at once. Small nodes are compared exhaustively on short
+sketches. The sets of a larger node are compared with one of them, and those close
+to it stay behind: what is like them is like it as well. The others are branched
+again by hashes that the node's own path selects. Two sets with the wanted
+similarity meet in a given tree with a probability of at least 0.59, so fifteen
+trees miss about two such pairs in a million.
 
 What the trees find are only clusters of likely copies. Their full shingle sets
 are then compared exactly. A large cluster is split into blocks: every block
@@ -26,23 +27,23 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.shingles import MinHash, shingle_set, sorted_groups
+from quarry.llm.shingles import MinHash, mix, shingle_set, sorted_groups
 from quarry.operators.components import connected_components
 from quarry.session import materialize
 from quarry.sources.tables import load
 
 SIMILARITY = 0.8
 SHINGLE_WORDS = 5
-TREES = 10
+TREES = 15
+ROOT_TOKENS = 2  # minwise tokens that the sets of a first node share
 LEVELS = 3
 BRANCHES = 2
 NODE_SIZE = 512
-# Minwise hashes of a set: one byte of each for the sketch, the first ones whole as tokens.
+# Minwise hashes of a set: one byte of each for the sketch; the first ones, whole, choose the first nodes.
 SKETCH = 64
-TOKENS = 32
 # How far the similarity estimated from a sketch may fall below the true one:
 # four standard deviations.
 SKETCH_MARGIN = 0.2
@@ -51,9 +52,18 @@ BLOCK_SHINGLES = 2_000_000
 BLOCK_DOCUMENTS = 4096
 
 
+def first_nodes(tokens: np.ndarray) -> np.ndarray:
+    """The set's first node in each tree, from its minwise tokens."""
+    nodes = np.arange(TREES, dtype=np.uint64)
+    for token in tokens[: TREES * ROOT_TOKENS].reshape(ROOT_TOKENS, TREES):
+        nodes = mix(nodes * np.uint64(0x9E3779B97F4A7C15) + token)
+    return nodes.view(np.int64)
+
+
 def shingle_signatures(documents: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
     """Per document: ``id``, ``n`` distinct shingles, ``same`` (a fingerprint of
-    the whole set), ``sketch`` and ``tokens``; the last three NULL without words."""
+    the whole set), ``sketch`` and ``nodes``, its first node in each tree; the last
+    three NULL without words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         least = MinHash(SKETCH)
@@ -66,13 +76,13 @@ def shingle_signatures(documents: DataFrame, id_col: str, text_col: str, width:
                     continue
                 hashes = least(shingles)
                 same = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
-                rows.append((len(shingles), same, (hashes >> np.uint64(56)).astype(np.uint8).tobytes(), hashes[:TOKENS].view(np.int64)))
-            n, same, sketch, tokens = zip(*rows) if rows else ((),) * 4
-            columns = [pa.array(n, pa.int64()), pa.array(same, pa.binary()), pa.array(sketch, pa.binary()), pa.array(tokens, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["id", "n", "same", "sketch", "tokens"])
+                rows.append((len(shingles), same, (hashes >> np.uint64(56)).astype(np.uint8).tobytes(), first_nodes(hashes)))
+            n, same, sketch, nodes = zip(*rows) if rows else ((),) * 4
+            columns = [pa.array(n, pa.int64()), pa.array(same, pa.binary()), pa.array(sketch, pa.binary()), pa.array(nodes, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["id", "n", "same", "sketch", "nodes"])
 
     rows = documents.select(F.col(id_col).cast("long").alias("id"), text_col)
-    return rows.mapInArrow(sign, "id long, n long, same binary, sketch binary, tokens array<long>")
+    return rows.mapInArrow(sign, "id long, n long, same binary, sketch binary, nodes array<long>")
 
 
 def spanning_links(count: int, similar: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
@@ -102,7 +112,7 @@ def sketches(group: pa.Table | pa.RecordBatch, column: str = "sketch") -> np.nda
 
 
 def likely_links(sets: DataFrame, similarity: float, node_size: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect all sets (``id``, ``sketch``, ``tokens``)
+    """Links ``a``, ``b`` that connect all sets (``id``, ``sketch``, ``nodes``)
     which are likely to be similar."""
     enough = (similarity - SKETCH_MARGIN) * SKETCH
     # Differences between sketches add up at most: a set with ``enough`` bytes in common
@@ -122,38 +132,35 @@ def likely_links(sets: DataFrame, similarity: float, node_size: int) -> DataFram
                 if links:
                     yield as_links(group["id"].to_numpy(), links)
 
-    def child(path: Column, branch: Column) -> Column:
-        token = F.element_at("tokens", F.pmod(F.xxhash64(path, branch), F.lit(TOKENS)).cast("int") + 1)
-        return F.xxhash64(path, branch, token)
+    def child(branch: int) -> Column:
+        first = TREES * ROOT_TOKENS  # the hashes before this have chosen the first nodes
+        place = F.pmod(F.xxhash64("node", F.lit(branch)), F.lit(SKETCH - first)).cast("int") + first + 1
+        return F.xxhash64("node", F.lit(branch), F.substr("sketch", place, F.lit(1)))
 
-    roots = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.xxhash64(t, F.element_at("tokens", t + 1)))
-    nodes = sets.select(F.explode(roots).alias("node"), "id", "sketch", "tokens")
-    small, links = [], []
+    together = Window.partitionBy("node")
+    nodes, links, small = sets.select(F.explode("nodes").alias("node"), "id"), [], []
     for level in range(1, LEVELS + 1):
-        lead = F.min_by("id", F.xxhash64("node", "id")).alias("lead")
-        large = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("count"), lead).where(F.col("count") > node_size)
-        large = materialize(large.select("node", "lead"), "nodes")
-        small.append(nodes.join(large, "node", "left_anti").select("node", "id", "sketch"))
+        shared = nodes.withColumn("size", F.count(F.lit(1)).over(together)).where(F.col("size") > 1)
+        # The smallest id leads: it is often the same in all trees, so links repeat and few are left.
+        led = shared.join(sets.select("id", "sketch"), "id").withColumn("lead", F.min("id").over(together))
+        led = led.withColumn("lead_sketch", F.min_by("sketch", "id").over(together)).select("node", "id", "sketch", "size", "lead", "lead_sketch")
+        led = materialize(led.mapInArrow(match, "node long, id long, sketch binary, size long, lead long, common long"), "nodes")
+        small.append(led.where(F.col("size") <= node_size).select("node", "id", "sketch"))
+        large = led.where(F.col("size") > node_size)
         if large.isEmpty():
             break
-        if level < LEVELS:
-            leads = large.join(sets.select(F.col("id").alias("lead"), F.col("sketch").alias("lead_sketch")), "lead")
-            led = nodes.join(leads, "node").select("node", "id", "sketch", "tokens", "lead", "lead_sketch")
-            led = led.mapInArrow(match, "node long, id long, sketch binary, tokens array<long>, lead long, common long")
-            led = materialize(led, "nodes")
-            # Looser links are needed only where other sets than the lead stay behind.
-            followed = led.where((F.col("common") >= close) & (F.col("id") != F.col("lead"))).select("node").distinct()
-            looser = led.where((F.col("common") >= loose) & (F.col("common") < enough)).join(followed, "node", "left_semi")
-            for part in (led.where(F.col("common") >= enough), looser):
-                links.append(part.select(F.col("id").alias("a"), F.col("lead").alias("b")))
-            branches = F.transform(F.sequence(F.lit(1), F.lit(BRANCHES)), lambda b: child(F.col("node"), b))
-            nodes = led.where(F.col("common") < close).select(F.explode(branches).alias("node"), "id", "sketch", "tokens")
-        else:  # sets that share this many tokens are one cluster
-            links.append(nodes.join(large, "node").select(F.col("id").alias("a"), F.col("lead").alias("b")))
-    for part in small:
-        ordered = part.repartition("node").sortWithinPartitions("node", "id")
-        links.append(ordered.mapInArrow(compare, "a long, b long"))
-    return reduce(DataFrame.unionAll, links)
+        if level == LEVELS:  # sets that share this many hashes are one cluster
+            links.append(large.select(F.col("id").alias("a"), F.col("lead").alias("b")))
+            break
+        # Looser links are needed only where other sets than the lead stay behind.
+        followed = large.where((F.col("common") >= close) & (F.col("id") != F.col("lead"))).select("node").distinct()
+        looser = large.where((F.col("common") >= loose) & (F.col("common") < enough)).join(followed, "node", "left_semi")
+        for part in (large.where(F.col("common") >= enough), looser):
+            links.append(part.select(F.col("id").alias("a"), F.col("lead").alias("b")))
+        branches = F.array(*(child(branch) for branch in range(1, BRANCHES + 1)))
+        nodes = large.where(F.col("common") < close).select(F.explode(branches).alias("node"), "id")
+    ordered = reduce(DataFrame.unionAll, small).repartition("node").sortWithinPartitions("node", "id")
+    return reduce(DataFrame.unionAll, links, ordered.mapInArrow(compare, "a long, b long"))
 
 
 def exact_links(placed: DataFrame, width: int, similarity: float) -> DataFrame:
@@ -240,7 +247,7 @@ def near_duplicates(
     """
     signed = materialize(shingle_signatures(documents, id_col, text_col, width), "signatures")
     equal = signed.where(F.col("same").isNotNull() & F.col("id").isNotNull()).groupBy("same")
-    sets = equal.agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.first("tokens").alias("tokens"))
+    sets = equal.agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.first("nodes").alias("nodes"))
     sets = materialize(sets, "sets")
 
     likely = connected_components(likely_links(sets.drop("same"), similarity, node_size))

@@ -88,6 +88,24 @@ def test_large_groups_of_near_copies_are_not_copied_from_level_to_level(spark, m
     assert sum(held) <= 15 * 200  # ten trees, and few sets beyond their first level
 
 
+def test_large_groups_of_near_copies_are_linked_by_few_pairs(spark, monkeypatch):
+    base, draw, texts = made_up_words(200, 5), random.Random(5), []
+    for i in range(300):
+        places = set(draw.sample(range(200), 5))
+        texts.append(" ".join(f"new{i}x{j}" if j in places else word for j, word in enumerate(base)))
+    held = []
+
+    def counted(df, label="step"):
+        found = materialize(df, label)
+        held.append(found.count())
+        return found
+
+    monkeypatch.setattr("quarry.operators.components.materialize", counted)
+    rows = near_duplicates(table(spark, enumerate(texts)), width=2, node_size=20).collect()
+    assert len(rows) == 300 and {r["component_id"] for r in rows} == {0}
+    assert held[0] <= 4 * 300  # the links of all trees together
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates(table(spark, [])).collect() == []
 
